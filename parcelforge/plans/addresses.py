@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelforge.functions import sql_text as _q
 from parcelforge.functions.addresses import property_street
 from parcelforge.operators.ordered import number_rows
 
@@ -122,3 +123,48 @@ def parcels_without_address(parcel: DataFrame, address_points: DataFrame, munici
         printkey().alias("print_key")).where("print_key is not null").distinct()
     return parcel.join(keys, "print_key", "left_anti").select(
         "parcel_id", "swis", "print_key", "loc_st_nbr", "loc_st_name", "loc_mail_st_suff", "loc_zip")
+
+
+# SQL (DuckDB) stating what the address-point queries return. -----------------------------
+
+_CITY_POINTS = f"SELECT * FROM address_points WHERE properties.MCDNAME = {_q.CITY}"
+
+PROPERTY_STREETS_SQL = f"SELECT DISTINCT id, {_q.property_street()} AS proprerty_street FROM address_points"
+
+FEATURE_COUNTS_BY_MUNICIPALITY_SQL = """
+SELECT properties.MCDNAME AS MCDNAME, count(*) AS rows, count(DISTINCT id) AS features,
+       count(DISTINCT CASE WHEN properties.PRINTKEY IS NULL THEN id END) AS without_printkey
+FROM address_points GROUP BY properties.MCDNAME
+"""
+
+FEATURE_PAGE_PLAN_SQL = f"""
+WITH n AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS r FROM (SELECT DISTINCT id FROM ({_CITY_POINTS})))
+SELECT r // 10000 AS page_no, (r // 10000) * 10000 AS result_offset, count(*) AS features,
+       min(id) AS first_objectid, max(id) AS last_objectid
+FROM n GROUP BY r // 10000
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+SELECT count(DISTINCT id) AS expected, count(*) AS loaded, count(DISTINCT id) AS distinct_loaded,
+       count(DISTINCT id) = count(*) AS ok
+FROM ({_CITY_POINTS})
+"""
+
+ADDRESS_POINTS_PER_PARCEL_SQL = f"""
+SELECT p.parcel_id, p.print_key, coalesce(c.points, 0) AS points FROM parcel p
+LEFT JOIN (SELECT properties.PRINTKEY AS k, count(DISTINCT id) AS points FROM ({_CITY_POINTS})
+           GROUP BY properties.PRINTKEY) c ON c.k = p.print_key
+"""
+
+UNMATCHED_ADDRESS_POINTS_SQL = f"""
+SELECT DISTINCT id, properties.PRINTKEY AS PRINTKEY,
+       CASE WHEN properties.PRINTKEY IS NULL THEN 'null_key' ELSE 'no_parcel' END AS reason
+FROM ({_CITY_POINTS}) a
+WHERE properties.PRINTKEY IS NULL
+   OR NOT EXISTS (SELECT 1 FROM parcel p WHERE p.print_key = a.properties.PRINTKEY)
+"""
+
+PARCELS_WITHOUT_ADDRESS_SQL = f"""
+SELECT parcel_id, swis, print_key, loc_st_nbr, loc_st_name, loc_mail_st_suff, loc_zip FROM parcel p
+WHERE NOT EXISTS (SELECT 1 FROM ({_CITY_POINTS}) a WHERE a.properties.PRINTKEY = p.print_key)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelforge.functions import sql_text as _q
 from parcelforge.functions.text import parse_prefixed_number
 from parcelforge.operators.ordered import number_rows
 
@@ -115,3 +116,51 @@ def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
                   .select(F.lit("account").alias("kind"), F.col("ce_account_number").alias("value"),
                           F.transform("_ids", lambda x: x.cast("string")).alias("others")))
     return by_id.unionByName(by_account)
+
+
+# SQL (DuckDB) stating what the account-number queries return. ---------------------------
+
+_CITY_IDS = f"SELECT DISTINCT id FROM address_points WHERE properties.MCDNAME = {_q.CITY}"
+
+ID_CROSSWALK_SQL = _q.CROSSWALK
+
+ID_HIGH_WATER_MARK_SQL = f"WITH crosswalk AS ({_q.CROSSWALK}) {_q.HIGH_WATER_MARK}"
+
+LOOKUP_EXISTING_IDS_SQL = f"""
+WITH crosswalk AS ({_q.CROSSWALK})
+SELECT i.id, c.ce_account_number FROM ({_CITY_IDS}) i
+LEFT JOIN crosswalk c ON c.county_record_id = i.id
+"""
+
+UNMATCHED_RECORDS_SQL = f"""
+WITH crosswalk AS ({_q.CROSSWALK})
+SELECT id FROM ({_CITY_IDS}) i WHERE id NOT IN (SELECT county_record_id FROM crosswalk)
+"""
+
+RETIRED_ACCOUNTS_SQL = f"""
+WITH crosswalk AS ({_q.CROSSWALK})
+SELECT * FROM crosswalk WHERE county_record_id NOT IN (SELECT id FROM address_points)
+"""
+
+ASSIGN_STABLE_IDS_SQL = f"""
+WITH crosswalk AS ({_q.CROSSWALK}),
+mark AS ({_q.HIGH_WATER_MARK}),
+ids AS ({_CITY_IDS}),
+fresh AS (SELECT id, row_number() OVER (ORDER BY id) AS n FROM ids
+          WHERE id NOT IN (SELECT county_record_id FROM crosswalk))
+SELECT i.id AS county_record_id,
+       coalesce(c.ce_account_number, 'TRN' || CAST((SELECT high_water_mark FROM mark) + f.n AS VARCHAR))
+         AS ce_account_number,
+       c.ce_account_number IS NULL AS is_new
+FROM ids i LEFT JOIN crosswalk c ON c.county_record_id = i.id LEFT JOIN fresh f ON f.id = i.id
+"""
+
+CROSSWALK_CONFLICTS_SQL = """
+SELECT 'id' AS kind, CAST(county_record_id AS VARCHAR) AS value,
+       list_sort(list(DISTINCT ce_account_number)) AS others
+FROM import_history GROUP BY county_record_id HAVING count(DISTINCT ce_account_number) > 1
+UNION ALL
+SELECT 'account' AS kind, ce_account_number AS value,
+       list_transform(list_sort(list(DISTINCT county_record_id)), lambda x: CAST(x AS VARCHAR)) AS others
+FROM import_history GROUP BY ce_account_number HAVING count(DISTINCT county_record_id) > 1
+"""
