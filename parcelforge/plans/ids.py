@@ -164,3 +164,9 @@ SELECT 'account' AS kind, ce_account_number AS value,
        list_transform(list_sort(list(DISTINCT county_record_id)), lambda x: CAST(x AS VARCHAR)) AS others
 FROM import_history GROUP BY ce_account_number HAVING count(DISTINCT county_record_id) > 1
 """
+
+UPDATED_CROSSWALK_SQL = f"""
+SELECT county_record_id, ce_account_number FROM ({ID_CROSSWALK_SQL})
+UNION ALL
+SELECT county_record_id, ce_account_number FROM ({ASSIGN_STABLE_IDS_SQL}) WHERE is_new
+"""

@@ -109,6 +109,11 @@ REPORT = _struct(
     ("account_number", S), ("property_mailing_address", S), ("owner_mailing_address", S),
 )
 
+# A refreshed import file: the parcel first, then the other fifteen import columns.
+REFRESHED_IMPORT = _struct(
+    ("parcel_id", L), *[(f.name, f.dataType) for f in IMPORT_FILE if f.name != "parcel_id"]
+)
+
 CROSSWALK = _struct(("county_record_id", L), ("ce_account_number", S))
 
 TABLES = {
@@ -130,3 +135,11 @@ ROLL_TABLES = (
     "parcel", "assessment", "track_mgr", "owners", "parcel_to_owner", "land", "site", "res_bldg",
     "historical", "deed_ref",
 )
+
+
+def extract_schema() -> T.StructType:
+    """Types of the 58 roll extract columns."""
+    from parcelforge.plans.roll import EXTRACT_COLUMNS
+    ints = {"grid_east": I, "grid_north": I, "roll_yr": I}
+    longs = {"parcel_id": L, "powner_id": L, "pa_owner_id": L}
+    return _struct(*[(c, ints.get(c) or longs.get(c) or S) for c in EXTRACT_COLUMNS])
