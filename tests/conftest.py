@@ -31,4 +31,8 @@ def odd_dir():
 def rows(df, *cols):
     """The rows of `df` as sorted tuples of the given (default: all) columns."""
     cols = cols or tuple(df.columns)
-    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=_natural)
+
+
+def _natural(row):
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
