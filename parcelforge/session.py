@@ -64,3 +64,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stage(df, purpose: str = "stage"):
+    """Write `df` to a new folder below the shared folder and return it read back.
+
+    This cuts the lineage: later steps (and retries) read the stored rows instead of
+    recomputing the plan.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
