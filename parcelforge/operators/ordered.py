@@ -56,3 +56,11 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str = "max_b
     return (staged.join(F.broadcast(carried), "_range")
             .withColumn(name, F.greatest(F.col("_carried"), F.max(value_col).over(within)))
             .drop("_range", "_carried"))
+
+
+def ordered_page(df: DataFrame, order_col: str, offset: int, size: int,
+                 ranges: int | None = None) -> DataFrame:
+    """Rows `offset + 1` to `offset + size` in ascending `order_col` order (unique, not null)."""
+    numbered = number_rows(df, order_col, "_row_no", ranges)
+    return numbered.where((F.col("_row_no") > offset) & (F.col("_row_no") <= offset + size)) \
+        .drop("_row_no")
