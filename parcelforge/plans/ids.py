@@ -73,12 +73,14 @@ def retired_accounts(crosswalk: DataFrame, address_points: DataFrame) -> DataFra
 def assign_stable_ids(ids: DataFrame, crosswalk: DataFrame, ranges: int | None = None) -> DataFrame:
     """Account number of each id: known ids keep theirs, new ids continue after the maximum.
 
-    `ids` has one column `id`, distinct.  New ids are numbered h+1, h+2, ... in ascending id
+    `ids` has one column `id`, distinct; a null id is an error.  New ids are numbered h+1, h+2, ... in ascending id
     order, h being the crosswalk's high-water mark, with a range-partitioned numbering that
     has no single-task step.  The numbering is stored before use, so a retried task cannot
     hand out a different number.
     """
-    known = ids.join(crosswalk.withColumnRenamed("county_record_id", "id"), "id", "left")
+    checked = ids.select(F.when(F.col("id").isNull(), F.raise_error(F.lit("a county record id is null")))
+                         .otherwise(F.col("id")).alias("id"))
+    known = checked.join(crosswalk.withColumnRenamed("county_record_id", "id"), "id", "left")
     old = known.where(F.col("ce_account_number").isNotNull()).select(
         F.col("id").alias("county_record_id"), "ce_account_number", F.lit(False).alias("is_new"))
     fresh = number_rows(known.where(F.col("ce_account_number").isNull()).select("id"), "id",
