@@ -16,15 +16,19 @@ from parcelforge.sources.versions import VersionLog
 
 def snapshot_or_load(spark: SparkSession, root: str, build: Callable[[], DataFrame],
                      schema: StructType, partition_by: Sequence[str] = (),
-                     refresh: bool = False) -> DataFrame:
+                     refresh: bool = False, sort_by: Sequence[str] = ()) -> DataFrame:
     """The newest snapshot below `root`, or a new one built by `build()` when there is none
-    or `refresh` is set.  Partition columns come back in the schema's column order."""
+    or `refresh` is set.  Each written file is sorted by `sort_by` (no extra shuffle).
+    Partition columns come back in the schema's column order."""
     log = VersionLog(spark, root)
     latest = log.latest()
     if latest is None or refresh:
         base = latest[0] if latest else 0
         name, folder = log.new_run()
-        build().select(*schema.fieldNames()).write.partitionBy(*partition_by).parquet(f"{folder}/data")
+        rows = build().select(*schema.fieldNames())
+        if sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{folder}/data")
         log.commit(base, name)
         latest = log.latest()
     return spark.read.schema(schema).parquet(f"{latest[1]}/data").select(*schema.fieldNames())
