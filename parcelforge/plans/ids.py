@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from parcelforge.functions import sql_text as _q
 from parcelforge.functions.text import parse_prefixed_number
 from parcelforge.operators.ordered import number_rows
+from parcelforge.schemas import CROSSWALK
+from parcelforge.sources.versions import VersionLog
 
 # Account numbers are this prefix followed by a decimal number.
 ACCOUNT_PREFIX = "TRN"
@@ -120,6 +122,28 @@ def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
     return by_id.unionByName(by_account)
 
 
+
+def assign_and_publish(ids: DataFrame, first_crosswalk: DataFrame, root: str,
+                       ranges: int | None = None) -> DataFrame:
+    """Assign accounts to `ids` and publish the updated crosswalk as the next version.
+
+    The run starts from the newest committed crosswalk below `root` (or from
+    `first_crosswalk` when there is none), stores its assignments, and commits the updated
+    crosswalk in one step.  A second writer that started from the same version fails
+    instead of issuing the same numbers again.  Returns the stored assignments.
+    """
+    spark = ids.sparkSession
+    log = VersionLog(spark, root)
+    latest = log.latest()
+    crosswalk = (spark.read.schema(CROSSWALK).parquet(f"{latest[1]}/data") if latest
+                 else first_crosswalk)
+    name, folder = log.new_run()
+    assign_stable_ids(ids, crosswalk, ranges).write.parquet(f"{folder}/assigned")
+    assigned = spark.read.parquet(f"{folder}/assigned")
+    updated_crosswalk(crosswalk, assigned).write.parquet(f"{folder}/data")
+    log.commit(latest[0] if latest else 0, name)
+    return assigned
+
 # SQL (DuckDB) stating what the account-number queries return. ---------------------------
 
 _CITY_IDS = f"SELECT DISTINCT id FROM address_points WHERE properties.MCDNAME = {_q.CITY}"
