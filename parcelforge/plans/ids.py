@@ -104,21 +104,22 @@ def updated_crosswalk(crosswalk: DataFrame, assigned: DataFrame) -> DataFrame:
 def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
     """Ids with several accounts and accounts shared by several ids, over all import files.
 
-    The pairs are made distinct first, so the lists hold only distinct partners.
+    The pairs are made distinct first; each side is counted with a map-side aggregate and
+    only the keys with more than one partner collect their partners' list.
     """
     pairs = import_history.select("county_record_id", "ce_account_number").distinct()
-    by_id = (pairs.groupBy("county_record_id")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.sort_array(F.collect_list("ce_account_number")).alias("others"))
-             .where("_n > 1")
-             .select(F.lit("id").alias("kind"), F.col("county_record_id").cast("string").alias("value"),
-                     "others"))
-    by_account = (pairs.groupBy("ce_account_number")
-                  .agg(F.count(F.lit(1)).alias("_n"),
-                       F.sort_array(F.collect_list("county_record_id")).alias("_ids"))
-                  .where("_n > 1")
-                  .select(F.lit("account").alias("kind"), F.col("ce_account_number").alias("value"),
-                          F.transform("_ids", lambda x: x.cast("string")).alias("others")))
+
+    def several(key: str, partner: str) -> DataFrame:
+        keys = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+        return (pairs.join(keys, key, "left_semi").groupBy(key)
+                .agg(F.sort_array(F.collect_list(partner)).alias("_partners")))
+
+    by_id = several("county_record_id", "ce_account_number").select(
+        F.lit("id").alias("kind"), F.col("county_record_id").cast("string").alias("value"),
+        F.col("_partners").alias("others"))
+    by_account = several("ce_account_number", "county_record_id").select(
+        F.lit("account").alias("kind"), F.col("ce_account_number").alias("value"),
+        F.transform("_partners", lambda x: x.cast("string")).alias("others"))
     return by_id.unionByName(by_account)
 
 
