@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelforge.operators.dedupe import first_per_key, rows_at_max
 from parcelforge.operators.ordered import max_before, number_rows
