@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelforge.functions import sql_text as _q
 from parcelforge.functions.text import parse_prefixed_number
-from parcelforge.operators.ordered import number_rows
+from parcelforge.operators.ordered import max_before, number_rows
 from parcelforge.schemas import CROSSWALK
 from parcelforge.sources.versions import VersionLog
 
@@ -145,6 +145,25 @@ def assign_and_publish(ids: DataFrame, first_crosswalk: DataFrame, root: str,
     log.commit(latest[0] if latest else 0, name)
     return assigned
 
+
+def account_number_gaps(import_history: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Ranges of account numbers never issued below the highest one, over all import files.
+
+    Accounts of the form 'TRN' followed by digits are read as numbers (others are ignored;
+    `import_validation` reports them).  For each issued number after a gap: gap_start and
+    gap_end, the first and last missing number, and missing, their count.  Numbering starts
+    at 1.  The previous issued number comes from a range-partitioned running maximum, so no
+    step holds all numbers in one task.
+    """
+    numbers = (import_history.where(F.col("ce_account_number").rlike(f"^{ACCOUNT_PREFIX}[0-9]+$"))
+               .select(F.substring("ce_account_number", len(ACCOUNT_PREFIX) + 1, 1 << 30)
+                       .cast("long").alias("number")).distinct())
+    previous = max_before(numbers, "number", "number", "previous", ranges)
+    start = F.coalesce(F.col("previous"), F.lit(0).cast("long")) + 1
+    return (previous.where(F.col("number") > start)
+            .select(start.alias("gap_start"), (F.col("number") - 1).alias("gap_end"),
+                    (F.col("number") - start).alias("missing")))
+
 # SQL (DuckDB) stating what the account-number queries return. ---------------------------
 
 _CITY_IDS = f"SELECT DISTINCT id FROM address_points WHERE properties.MCDNAME = {_q.CITY}"
@@ -197,3 +216,10 @@ SELECT county_record_id, ce_account_number FROM ({ID_CROSSWALK_SQL})
 UNION ALL
 SELECT county_record_id, ce_account_number FROM ({ASSIGN_STABLE_IDS_SQL}) WHERE is_new
 """
+
+ACCOUNT_NUMBER_GAPS_SQL = """
+WITH n AS (SELECT DISTINCT CAST(substr(ce_account_number, 4) AS BIGINT) AS number FROM import_history
+           WHERE regexp_full_match(ce_account_number, 'TRN[0-9]+')),
+p AS (SELECT number, coalesce(lag(number) OVER (ORDER BY number), 0) + 1 AS gap_start FROM n)
+SELECT gap_start, number - 1 AS gap_end, number - gap_start AS missing FROM p WHERE number > gap_start
+"""
