@@ -5,6 +5,8 @@ page; each executor fetches its page (ordered by OBJECTID, `resultOffset` and
 `resultRecordCount`), with a timeout and retries.  Every feature becomes one row with the
 address-point schema; the geometry's coordinates are kept as JSON text, so any nesting fits.
 The `where` filter is sent to the service, so only the wanted municipality crosses the network.
+`max_parallel_requests` caps how many pages are fetched at the same time: pages are then
+grouped into that many tasks, each fetching its pages one after another.
 
 `fetcher` selects where pages come from: `http` (the service at `url`) or `files` (a folder
 holding `count.json` and one `page-<offset>.json` per page, as saved from the service).
@@ -86,9 +88,11 @@ def _pages(options: dict):
     return HttpPages(options["url"], float(options.get("timeout", 60)), int(options.get("retries", 3)))
 
 
-class _Page(InputPartition):
-    def __init__(self, offset: int):
-        self.offset = offset
+class _Pages(InputPartition):
+    """The page offsets one task fetches, in order."""
+
+    def __init__(self, offsets: list[int]):
+        self.offsets = offsets
 
 
 def feature_row(feature: dict) -> tuple:
@@ -109,11 +113,15 @@ class _Reader(DataSourceReader):
 
     def partitions(self):
         total = _pages(self.options).count(self.where)
-        return [_Page(i * self.page_size) for i in range(math.ceil(total / self.page_size))]
-
-    def read(self, partition: _Page):
-        for feature in _pages(self.options).page(self.where, partition.offset, self.page_size):
-            yield feature_row(feature)
+        offsets = [i * self.page_size for i in range(math.ceil(total / self.page_size))]
+        tasks = min(len(offsets), int(self.options.get("max_parallel_requests", len(offsets) or 1)))
+        return [_Pages(offsets[i::tasks]) for i in range(tasks)] if offsets else []
+
+    def read(self, partition: _Pages):
+        pages = _pages(self.options)
+        for offset in partition.offsets:
+            for feature in pages.page(self.where, offset, self.page_size):
+                yield feature_row(feature)
 
 
 class FeatureService(DataSource):
