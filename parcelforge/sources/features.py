@@ -8,8 +8,10 @@ The `where` filter is sent to the service, so only the wanted municipality cross
 `max_parallel_requests` caps how many pages are fetched at the same time: pages are then
 grouped into that many tasks, each fetching its pages one after another.
 
-`fetcher` selects where pages come from: `http` (the service at `url`) or `files` (a folder
-holding `count.json` and one `page-<offset>.json` per page, as saved from the service).
+`fetcher` selects where pages come from: `http` (the service at `url`) or `files`, pages saved
+earlier: `count.json` and one GeoJSON `page-<offset>.json` per page, or the same saved by a
+Spark job as folders `count/` and `offset=<offset>/` of JSON lines, one feature per line.
+Numbers keep the exact text the service sent (`897707.790` stays `897707.790`).
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ from __future__ import annotations
 import json
 import logging
 import math
+import sys
 import time
 import urllib.parse
 import urllib.request
+from decimal import Decimal
 from pathlib import Path
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -48,7 +53,7 @@ class HttpPages:
         for attempt in range(self.retries + 1):
             try:
                 with urllib.request.urlopen(query, timeout=self.timeout) as response:
-                    body = json.loads(response.read().decode("utf-8"))
+                    body = json.loads(response.read().decode("utf-8"), parse_float=Decimal)
                 if "error" in body:
                     raise RuntimeError(f"feature service error: {body['error']}")
                 return body
@@ -67,19 +72,30 @@ class HttpPages:
 
 
 class FilePages:
-    """Pages saved from the service: `count.json` ({"count": n}) and `page-<offset>.json`."""
+    """Pages saved from the service, as single files or as Spark-written folders."""
 
     def __init__(self, folder: str):
         self.folder = Path(folder)
 
+    @staticmethod
+    def _lines(folder: Path):
+        for part in sorted(folder.glob("part-*")):
+            for line in part.read_text("utf-8").splitlines():
+                if line.strip():
+                    yield json.loads(line, parse_float=Decimal)
+
     def count(self, where: str) -> int:
-        return int(json.loads((self.folder / "count.json").read_text("utf-8"))["count"])
+        single = self.folder / "count.json"
+        if single.exists():
+            return int(json.loads(single.read_text("utf-8"))["count"])
+        return sum(int(row["count"]) for row in self._lines(self.folder / "count"))
 
     def page(self, where: str, offset: int, size: int) -> list[dict]:
-        path = self.folder / f"page-{offset}.json"
-        if not path.exists():
-            return []
-        return json.loads(path.read_text("utf-8"))["features"][:size]
+        single = self.folder / f"page-{offset}.json"
+        if single.exists():
+            return json.loads(single.read_text("utf-8"), parse_float=Decimal)["features"][:size]
+        saved = self.folder / f"offset={offset}"
+        return list(self._lines(saved))[:size] if saved.exists() else []
 
 
 def _pages(options: dict):
@@ -95,13 +111,22 @@ class _Pages(InputPartition):
         self.offsets = offsets
 
 
+def json_text(value) -> str:
+    """JSON text of a parsed value whose numbers were read as `Decimal`, digits kept as sent."""
+    if isinstance(value, list):
+        return "[" + ", ".join(json_text(v) for v in value) + "]"
+    if isinstance(value, Decimal):
+        return str(value)
+    return json.dumps(value)
+
+
 def feature_row(feature: dict) -> tuple:
     """One GeoJSON feature as a row of the address-point schema."""
     geometry = feature.get("geometry") or {}
     props = feature.get("properties") or {}
     coordinates = geometry.get("coordinates")
     return (feature.get("id"), feature.get("type"),
-            (geometry.get("type"), None if coordinates is None else json.dumps(coordinates)),
+            (geometry.get("type"), None if coordinates is None else json_text(coordinates)),
             tuple(props.get(f) for f in PROPERTY_FIELDS))
 
 
@@ -125,7 +150,7 @@ class _Reader(DataSourceReader):
 
 
 class FeatureService(DataSource):
-    """`spark.read.format("feature_service")` after `spark.dataSource.register(FeatureService)`."""
+    """`spark.read.format("feature_service")` after `register(spark)`."""
 
     @classmethod
     def name(cls) -> str:
@@ -138,13 +163,20 @@ class FeatureService(DataSource):
         return _Reader(self.options)
 
 
+def register(spark: SparkSession) -> None:
+    """Register the reader, shipping this module's code with it so that the Python workers
+    need not have the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(FeatureService)
+
+
 def read_features(spark: SparkSession, mode: str = "fail", **options) -> DataFrame:
     """Read all matching features and check them against the service's count.
 
     The loaded rows and distinct ids are compared with the count; a mismatch (for example
     pages that shifted while being read) is logged in 'warn' mode and raises in 'fail' mode.
     """
-    spark.dataSource.register(FeatureService)
+    register(spark)
     df = spark.read.format("feature_service").options(**options).load()
     expected = _pages(options).count(options.get("where", "1=1"))
     loaded = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids")).first()
