@@ -72,9 +72,13 @@ def prefixed_key(prefix: str, c: Column | str) -> Column:
 def parse_prefixed_number(c: Column | str, prefix: str) -> Column:
     """Delete every occurrence of `prefix` and read the rest as a whole number.
 
-    Text that is not a number raises an error (ANSI cast) instead of being skipped.
+    Text that is not a number raises an error instead of being skipped, whatever the
+    session's ANSI setting; null stays null.
     """
-    return F.replace(col(c), F.lit(prefix), F.lit("")).cast("long")
+    c = col(c)
+    parsed = F.replace(c, F.lit(prefix), F.lit("")).try_cast("long")
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("not an account number: "), c))).otherwise(parsed)
 
 
 def yyyymmdd(c: Column | str) -> Column:

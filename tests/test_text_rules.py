@@ -118,3 +118,14 @@ def test_run_date_stamp():
     import datetime as dt
     assert text.run_date_stamp(dt.date(2025, 6, 2)) == "6-2-2025"
     assert text.run_date_stamp(dt.date(2024, 10, 14)) == "10-14-2024"
+
+
+def test_parse_prefixed_number_rejects_text_without_ansi(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        bad = spark.createDataFrame([("TRN7",), ("TRN-x",)], "a string")
+        with pytest.raises(Exception):
+            bad.select(text.parse_prefixed_number("a", "TRN")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
