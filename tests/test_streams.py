@@ -66,3 +66,17 @@ def test_address_stream_matches_lowest_parcel(spark):
     address_stream.run_address_match_stream(spark, source, parcel, state)
     address_stream.run_address_match_stream(spark, source, parcel, state)
     assert rows(address_stream.address_matches(spark, state)) == [(7, 2), (8, None), (9, None)]
+
+
+def test_change_stream_keeps_running_until_stopped(spark):
+    source, state = fresh_dir(spark, "test-src"), fresh_dir(spark, "test-stream")
+    _changes(spark, source, [(1, "100", 7, T0, "parcel", "u"), (2, "100", 7, T0, "parcel", "u")])
+    query = changes.run_change_stream(spark, source, state, available_now=False)
+    try:
+        query.processAllAvailable()
+        _changes(spark, source, [(3, "100", 7, T0 + dt.timedelta(days=5), "parcel", "u")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(changes.change_stream_result(spark, state)) == \
+        [("100", 7, 3, T0, T0 + dt.timedelta(days=5), 2)]
