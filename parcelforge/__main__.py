@@ -23,6 +23,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """List the jobs, or run one and write its result."""
     parser = argparse.ArgumentParser(prog="python -m parcelforge", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

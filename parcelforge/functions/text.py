@@ -14,6 +14,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def col(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -42,6 +43,7 @@ def last_word(c: Column | str) -> Column:
 
 
 def equals_ignore_case(a: Column, b: Column) -> Column:
+    """Whether two texts are equal ignoring letter case."""
     return F.upper(a) == F.upper(b)
 
 

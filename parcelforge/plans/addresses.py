@@ -95,6 +95,7 @@ def approx_distinct_streets(address_points: DataFrame, relative_error: float = 0
 
 
 def points_per_print_key(address_points: DataFrame, municipality: str) -> DataFrame:
+    """Distinct points of the municipality per non-null print key."""
     return (in_municipality(address_points, municipality)
             .select(printkey().alias("print_key"), "id").where("print_key is not null").distinct()
             .groupBy("print_key").agg(F.count(F.lit(1)).alias("points")))

@@ -13,6 +13,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder."""
     fs, p = _fs(spark, path)
     return fs.getFileStatus(p).isDirectory()
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def load_query(name: str, folder: str | None = None) -> str:
+    """Text of the stored query `name` from `folder` or the packaged queries."""
     if folder is None:
         return resources.files("parcelforge.queries").joinpath(f"{name}.sql").read_text("utf-8")
     return Path(folder, f"{name}.sql").read_text("utf-8")

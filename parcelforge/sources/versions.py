@@ -20,6 +20,8 @@ class ConcurrentRunError(RuntimeError):
 
 
 class VersionLog:
+    """The committed versions below `root`: `_log/<n>` names the run folder of version n."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -26,6 +26,7 @@ def parcel_per_print_key(parcel: DataFrame) -> DataFrame:
 def run_address_match_stream(spark: SparkSession, address_points_path: str, parcel: DataFrame,
                              state_dir: str, municipality: str | None = "LAKEVIEW CITY",
                              files_per_batch: int | None = None, available_now: bool = True):
+    """Start (or restart) the address matching stream below `state_dir`."""
     points = stream_parquet(spark, address_points_path, schemas.ADDRESS_POINTS, files_per_batch)
     if municipality is not None:
         points = points.where(F.col("properties.MCDNAME") == municipality)
