@@ -19,12 +19,26 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        """The table with its declared schema.
+
+        A declared column missing from the files would read as all nulls, so the files'
+        column names are checked once per table, from a Parquet footer.
+        """
+        declared = schemas.TABLES[name]
+        path = self.path(name)
+        if name not in self._checked:
+            found = {f.name.lower() for f in self.spark.read.parquet(path).schema.fields}
+            missing = [f.name for f in declared.fields if f.name.lower() not in found]
+            if missing:
+                raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+            self._checked.add(name)
+        return self.spark.read.schema(declared).parquet(path)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
