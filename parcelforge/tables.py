@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelforge import schemas
 
+# Tables whose files were found to carry every declared column, by path, for this process.
+_CHECKED_PATHS: set[str] = set()
+
 
 class Tables:
     """The roll, address-point and import tables kept as Parquet below one folder.
@@ -19,7 +22,6 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
-        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -28,16 +30,16 @@ class Tables:
         """The table with its declared schema.
 
         A declared column missing from the files would read as all nulls, so the files'
-        column names are checked once per table, from a Parquet footer.
+        column names are checked from a Parquet footer, once per path in this process.
         """
         declared = schemas.TABLES[name]
         path = self.path(name)
-        if name not in self._checked:
+        if path not in _CHECKED_PATHS:
             found = {f.name.lower() for f in self.spark.read.parquet(path).schema.fields}
             missing = [f.name for f in declared.fields if f.name.lower() not in found]
             if missing:
                 raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-            self._checked.add(name)
+            _CHECKED_PATHS.add(path)
         return self.spark.read.schema(declared).parquet(path)
 
     def __getattr__(self, name: str) -> DataFrame:
