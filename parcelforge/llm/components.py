@@ -1,0 +1,32 @@
+"""Connected components of an edge table, computed with joins only."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelforge.llm.frames import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(`node`, `label`) for every node of `edges` (`a`, `b`): label is the smallest node reachable.
+
+    Each pass takes the smallest label among the neighbours, then the label of that label, so the
+    number of passes grows with the logarithm of a chain's length.  A pass is stored in the shared
+    checkpoint folder; hot nodes are combined by partial aggregation.
+    """
+    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(
+        F.least("node", F.min("b")).alias("label")), "labels")
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("label").alias("near"))
+        lower = labels.join(near, "node").select("node", F.col("label").alias("old"),
+                                                 F.least("label", "near").alias("next"))
+        jump = lower.select(F.col("node").alias("next"), F.col("next").alias("further"))
+        new = stored(lower.join(jump, "next", "left").select(
+            "node", "old", F.least("next", "further").alias("label")), "labels")
+        changed = new.where("label < old").limit(1).count()
+        labels = new.select("node", "label")
+        if not changed:
+            return labels
