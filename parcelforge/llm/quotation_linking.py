@@ -40,8 +40,7 @@ def passage_hash(text: str) -> int:
     return int.from_bytes(blake2b(words, digest_size=8).digest(), "little", signed=True)
 
 
-@F.arrow_udf("struct<text: string, own: array<bigint>, quoted: array<bigint>>")
-def parsed(texts: pa.Array) -> pa.Array:
+def parse(texts: pa.Array) -> pa.Array:
     """A message's own words, the hashes of its own passages and of those it quotes directly."""
     rows = [passages(t.as_py()) for t in texts]
     hashes = [[passage_hash(p) for level, p in row if level == wanted] for wanted in (0, 1) for row in rows]
@@ -58,6 +57,7 @@ def link_quotations(messages: DataFrame, id_col: str, order_col: str, text_col:
     id, so threads have no cycles.  A message that quotes nothing known starts a thread of its own
     with depth 0.  Ordering a thread by depth and id puts every reply after what it answers.
     """
+    parsed = F.arrow_udf(parse, "struct<text: string, own: array<bigint>, quoted: array<bigint>>")
     cut = stored(messages.where(F.col(f"`{id_col}`").isNotNull()).select(
         F.col(f"`{id_col}`").alias("message_id"), F.col(f"`{order_col}`").alias("sent"),
         parsed(F.col(f"`{text_col}`")).alias("parts")).select("message_id", "sent", "parts.*"), "messages")
