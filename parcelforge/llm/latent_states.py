@@ -26,7 +26,7 @@ from parcelforge.llm.frames import add_fields, fold, read_table, stored, text_by
 
 STATES = 6
 PASSES = 3
-SYMBOLS = 30_000  # frequent words with a symbol of their own
+SYMBOLS = 30_000  # frequent words with a symbol of their own; all symbols fit into 16 bits
 CLASSES = 64
 END = b""  # the token after the last word; no word is empty
 CHUNK = 256  # tokens of a text that the recursions take in one go while training
@@ -83,7 +83,7 @@ class Model:
         for t in range(len(steps)):
             on = t < filled
             new = state * self.emit.take(steps[t], 0)
-            scale = np.where(on, new.sum(1), 1.0)
+            scale = np.where(on, new.sum(1), new.dtype.type(1))
             new = np.where(on[:, None], new / scale[:, None], state)
             total += np.log(scale)
             if keep:
@@ -94,18 +94,18 @@ class Model:
 
     def expected(self, steps: np.ndarray, filled: np.ndarray, begins: np.ndarray):
         """Expected start, transition and emission counts of the columns of `steps`."""
-        first = np.where(begins[:, None], self.start, np.full(STATES, 1 / STATES))
+        first = np.where(begins[:, None], self.start, np.float32(1 / STATES))
         _, _, states, scales = self.forward(steps, filled, first, keep=True)
         start, move = np.zeros(STATES), np.zeros((STATES, STATES))
-        shares = np.zeros((len(steps), steps.shape[1], STATES))
-        back = np.ones((steps.shape[1], STATES))
+        shares = np.zeros((len(steps), steps.shape[1], STATES), np.float32)
+        back = np.ones((steps.shape[1], STATES), np.float32)
         for t in range(len(steps) - 1, -1, -1):
             shares[t] = states[t] * back * (t < filled)[:, None]
             if t:
                 on = (t < filled)[:, None]
                 seen = self.emit.take(steps[t], 0) * back / scales[t][:, None]
                 move += (states[t - 1] * on).T @ np.where(on, seen, 0) * self.move
-                back = np.where(on, seen @ self.move.T, 1.0)
+                back = np.where(on, seen @ self.move.T, np.float32(1))
         start += shares[0][begins].sum(0)
         return start, move, shares
 
@@ -121,13 +121,13 @@ def columns(texts: list[np.ndarray]):
 
 def expected_counts(batches, model: Model):
     """(symbol, counts by state) summed over a partition; rows -1 and on hold starts and moves."""
-    emit, start, move = np.zeros_like(model.emit), np.zeros(STATES), np.zeros((STATES, STATES))
+    emit, start, move = np.zeros(model.emit.shape), np.zeros(STATES), np.zeros((STATES, STATES))
     for batch in batches:
         pieces: list[np.ndarray] = []
         begins: list[bool] = []
         held = 0
         for i, row in enumerate(batch.column(0)):
-            text = np.frombuffer(row.as_py(), np.int32)
+            text = np.frombuffer(row.as_py(), np.uint16)
             for at in range(0, len(text), CHUNK):
                 pieces.append(text[at:at + CHUNK])
                 begins.append(at == 0)
@@ -152,11 +152,13 @@ def expected_counts(batches, model: Model):
 
 
 def train(encoded: DataFrame, counts: np.ndarray, passes: int) -> Model:
-    """Baum-Welch over all rows of `encoded` (`symbols`: 32-bit numbers as bytes)."""
+    """Baum-Welch over all rows of `encoded` (`symbols`: 16-bit numbers as bytes)."""
     model = Model.guess(counts)
     names = [f"s{k}" for k in range(STATES)]
     for _ in range(passes):
-        shipped = encoded.sparkSession.sparkContext.broadcast(model)
+        # Single precision does for expected counts; the final scores use double.
+        shipped = encoded.sparkSession.sparkContext.broadcast(
+            Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit))))
         sums = encoded.select("symbols").mapInArrow(
             lambda batches, shipped=shipped: expected_counts(batches, shipped.value),
             "symbol int, " + ", ".join(f"{n} double" for n in names)
@@ -222,7 +224,7 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
                 found = [len(words) + word_class(w) if k is None else k for w, k in zip(own, found)]
             else:
                 unseen = []
-            numbers = np.array(found, np.int32)
+            numbers = np.array(found, np.uint16)
             common = numbers[numbers < len(words)]
             symbols.append(numbers.tobytes())
             hits.append(int((known[common] > 0).sum()))
@@ -249,7 +251,7 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
 
     @F.arrow_udf("double")
     def likelihood(rows: pa.Array) -> pa.Array:
-        texts = [np.frombuffer(r.as_py(), np.int32) for r in rows]
+        texts = [np.frombuffer(r.as_py(), np.uint16) for r in rows]
         out = np.zeros(len(texts))
         order = np.argsort([len(t) for t in texts], kind="stable")
         for part in np.array_split(order, len(order) // 256 + 1):
@@ -265,7 +267,7 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
         return pa.array([float(o / np.log(10) - within[t].sum()) for o, t in zip(out, texts)], pa.float64())
 
     result = encoded.withColumn("_model", likelihood("symbols")).drop("rare").join(rare, "_row", "left")
-    size = (F.octet_length("symbols") / 4).cast("bigint")
+    size = (F.octet_length("symbols") / 2).cast("bigint")
     rare_log = F.coalesce("rare_log", F.lit(0.0))
     unit = float(np.log10(float(tokens + distinct + 1)))
     facts = F.struct(size.alias("n_tokens"), (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).cast("bigint").alias("n_known"),
