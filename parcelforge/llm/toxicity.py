@@ -226,11 +226,20 @@ class ToxicityNetwork:
         features = np.array([(1, logits[i].mean(), logits[i].max()) for i in seen], np.float64)
         y, w = toxic[rest][seen], weights[rest][seen]
         w = w / w.sum()
-        for _ in range(50):  # Newton steps of a logistic regression, slightly held to its start
+        start = self.final
+
+        def loss(final: np.ndarray) -> float:
+            margin = (features @ final) * np.where(y > 0, -1, 1)
+            return float(w @ np.logaddexp(0, margin) + 5e-4 * ((final - start) ** 2).sum())
+
+        for _ in range(50):  # Newton steps of a logistic regression held to its start, halved while too long
             p = _sigmoid(features @ self.final)
-            slope = features.T @ (w * (p - y)) + 1e-3 * (self.final - (0, 1, 0))
+            slope = features.T @ (w * (p - y)) + 1e-3 * (self.final - start)
             curve = (features * (w * p * (1 - p))[:, None]).T @ features + 1e-3 * np.eye(3)
-            self.final = self.final - np.linalg.solve(curve, slope)
+            move = np.linalg.solve(curve, slope)
+            while loss(self.final - move) > loss(self.final) and np.abs(move).max() > 1e-6:
+                move = move / 2
+            self.final = self.final - move
 
     def _start_from_odds(self, words: list[list[bytes]], toxic: np.ndarray) -> None:
         seen = [Counter(), Counter()]
