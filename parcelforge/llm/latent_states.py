@@ -29,8 +29,8 @@ PASSES = 3
 SYMBOLS = 30_000  # frequent words with a symbol of their own; all symbols fit into 16 bits
 CLASSES = 64
 END = b""  # the token after the last word; no word is empty
-CHUNK = 256  # tokens of a text that the recursions take in one go while training
-SLAB = 40_000
+CHUNK = 256  # tokens of a text that the recursions take in one go
+SLAB = 400_000  # tokens held while training
 
 
 def word_class(word: bytes) -> int:
@@ -134,7 +134,7 @@ def expected_counts(batches, model: Model):
                 held += len(pieces[-1])
             if held > SLAB or i == batch.num_rows - 1:
                 order = np.argsort([len(p) for p in pieces], kind="stable")
-                for part in np.array_split(order, len(order) // 128 + 1):
+                for part in np.array_split(order, len(order) // 1024 + 1):
                     if len(part):
                         steps, filled = columns([pieces[k] for k in part])
                         s, m, shares = model.expected(steps, filled, np.array([begins[k] for k in part]))
@@ -254,12 +254,12 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
         texts = [np.frombuffer(r.as_py(), np.uint16) for r in rows]
         out = np.zeros(len(texts))
         order = np.argsort([len(t) for t in texts], kind="stable")
-        for part in np.array_split(order, len(order) // 256 + 1):
+        for part in np.array_split(order, len(order) // 1024 + 1):
             if len(part):
                 longest = max(len(texts[k]) for k in part)
                 state = np.repeat(model.value.start[None], len(part), 0)
-                for at in range(0, longest, 1024):
-                    steps, filled = columns([texts[k][at:at + 1024] for k in part])
+                for at in range(0, longest, CHUNK):
+                    steps, filled = columns([texts[k][at:at + CHUNK] for k in part])
                     if at:  # the state after the last chunk has not moved on yet
                         state = np.where((filled > 0)[:, None], state @ model.value.move, state)
                     total, state, _, _ = model.value.forward(steps, filled, state)
