@@ -152,12 +152,12 @@ def account_number_gaps(import_history: DataFrame, ranges: int | None = None) ->
     Accounts of the form 'TRN' followed by digits are read as numbers (others are ignored;
     `import_validation` reports them).  For each issued number after a gap: gap_start and
     gap_end, the first and last missing number, and missing, their count.  Numbering starts
-    at 1.  The previous issued number comes from a range-partitioned running maximum, so no
+    at 1; numbers beyond 64 bits are ignored too.  The previous issued number comes from a range-partitioned running maximum, so no
     step holds all numbers in one task.
     """
-    numbers = (import_history.where(F.col("ce_account_number").rlike(f"^{ACCOUNT_PREFIX}[0-9]+$"))
+    numbers = (import_history.where(F.col("ce_account_number").rlike(rf"^{ACCOUNT_PREFIX}[0-9]+\z"))
                .select(F.substring("ce_account_number", len(ACCOUNT_PREFIX) + 1, 1 << 30)
-                       .cast("long").alias("number")).distinct())
+                       .try_cast("long").alias("number")).where("number IS NOT NULL").distinct())
     previous = max_before(numbers, "number", "number", "previous", ranges)
     start = F.coalesce(F.col("previous"), F.lit(0).cast("long")) + 1
     return (previous.where(F.col("number") > start)

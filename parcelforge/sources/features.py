@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from parcelforge.plans.addresses import PAGE_SIZE
+from parcelforge.session import stage
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +94,9 @@ class FilePages:
     def page(self, where: str, offset: int, size: int) -> list[dict]:
         single = self.folder / f"page-{offset}.json"
         if single.exists():
-            return json.loads(single.read_text("utf-8"), parse_float=Decimal)["features"][:size]
+            return json.loads(single.read_text("utf-8"), parse_float=Decimal)["features"]
         saved = self.folder / f"offset={offset}"
-        return list(self._lines(saved))[:size] if saved.exists() else []
+        return list(self._lines(saved)) if saved.exists() else []
 
 
 def _pages(options: dict):
@@ -105,10 +106,10 @@ def _pages(options: dict):
 
 
 class _Pages(InputPartition):
-    """The page offsets one task fetches, in order."""
+    """The page offsets one task fetches, in order, of `total` features in all."""
 
-    def __init__(self, offsets: list[int]):
-        self.offsets = offsets
+    def __init__(self, offsets: list[int], total: int):
+        self.offsets, self.total = offsets, total
 
 
 def json_text(value) -> str:
@@ -140,13 +141,16 @@ class _Reader(DataSourceReader):
         total = _pages(self.options).count(self.where)
         offsets = [i * self.page_size for i in range(math.ceil(total / self.page_size))]
         tasks = min(len(offsets), int(self.options.get("max_parallel_requests", len(offsets) or 1)))
-        return [_Pages(offsets[i::tasks]) for i in range(tasks)] if offsets else []
+        return [_Pages(offsets[i::tasks], total) for i in range(tasks)] or [_Pages([], 0)]
 
     def read(self, partition: _Pages):
         pages = _pages(self.options)
         for offset in partition.offsets:
-            for feature in pages.page(self.where, offset, self.page_size):
-                yield feature_row(feature)
+            # A service may cap its answers below the page size, so ask on until the page is full.
+            end = min(offset + self.page_size, partition.total)
+            while offset < end and (features := pages.page(self.where, offset, end - offset)):
+                yield from map(feature_row, features)
+                offset += len(features)
 
 
 class FeatureService(DataSource):
@@ -173,11 +177,13 @@ def register(spark: SparkSession) -> None:
 def read_features(spark: SparkSession, mode: str = "fail", **options) -> DataFrame:
     """Read all matching features and check them against the service's count.
 
-    The loaded rows and distinct ids are compared with the count; a mismatch (for example
+    The rows are fetched once and stored; what is returned is what was checked.  The loaded rows and
+    distinct ids are compared with the count; a mismatch (for example
     pages that shifted while being read) is logged in 'warn' mode and raises in 'fail' mode.
     """
     register(spark)
     df = spark.read.format("feature_service").options(**options).load()
+    df = stage(df, "features")
     expected = _pages(options).count(options.get("where", "1=1"))
     loaded = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("id").alias("ids")).first()
     if loaded["rows"] != expected or loaded["ids"] != expected:

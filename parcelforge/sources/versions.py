@@ -1,11 +1,11 @@
 """Numbered versions of a dataset, published atomically, one writer at a time.
 
-A writer fills a fresh run folder, then commits it as version n+1 by creating the log entry
-`_log/<n+1>` without overwrite.  Creating a file that must not exist is atomic on HDFS and
-on object stores with conditional writes, so of two writers that started from version n
-only one can commit; the other gets `ConcurrentRunError` and must start again from the new
+A writer fills a fresh run folder, then commits it as version n+1: it writes the log entry under a
+temporary name and renames it to `_log/<n+1>`, which must not exist.  An entry is therefore complete
+from the moment it appears, and of two writers that started from version n only one can commit; the other gets `ConcurrentRunError` and must start again from the new
 version.  Readers only follow log entries, so a run that stopped half way is never seen,
-and older versions stay readable.  Nothing is ever deleted.
+and older versions stay readable.  Nothing is ever deleted; an empty entry, left by a
+crash of a writer that did not rename, counts as missing and is replaced.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class VersionLog:
         if not fs.exists(p):
             return []
         return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
-                      if s.getPath().getName().isdigit())
+                      if s.getPath().getName().isdigit() and s.getLen() > 0)
 
     def folder(self, version: int) -> str:
         """The run folder that `version` points to."""
@@ -66,16 +66,24 @@ class VersionLog:
     def commit(self, base: int, name: str) -> int:
         """Publish run `name` as version base + 1; fail if that version already exists."""
         version = base + 1
-        fs, p = self._path(self._entry(version))
+        fs, entry = self._path(self._entry(version))
+        _, draft = self._path(f"{self.root}/_log/.{version}-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(name.encode("utf-8")))
+        finally:
+            out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        unfinished = fs.exists(entry) and fs.getFileStatus(entry).getLen() == 0
+        rule = hadoop.Options.Rename.OVERWRITE if unfinished else hadoop.Options.Rename.NONE
+        rules = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        rules[0] = rule
         try:
-            out = fs.create(p, False)
+            hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(
+                fs.makeQualified(draft), fs.makeQualified(entry), rules)
         except Exception as err:
-            if "FileAlreadyExists" in str(err) or fs.exists(p):
+            if fs.exists(entry):
                 raise ConcurrentRunError(
                     f"version {version} of {self.root} was committed by another run") from err
             raise
-        try:
-            out.write(bytearray(name.encode("utf-8")))
-        finally:
-            out.close()
         return version
