@@ -10,7 +10,7 @@ some must agree, and a join on equal blocks finds every such pair (the pigeonhol
    key, so exact copies travel and count once.
 2. A set stays a candidate if as many of its blocks are shared as any similar partner would
    share.  Text that only quotes a common passage drops out here, however many documents quote it.
-3. Candidates that share blocks form families.  Inside a family sets are compared exactly, in
+3. Candidates that share one of their rarer blocks form families.  Inside a family sets are compared exactly, in
    squares of bounded size, and each square returns a spanning forest, not all pairs.
 
 Nothing is sampled or capped.  The work inside a family grows with the square of its number of
@@ -24,7 +24,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelforge.llm.components import components
@@ -223,7 +223,14 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
         shared, "mark bigint, key bigint, band bigint, needed bigint"), "shared-blocks")
     able = found.groupBy("key", "band").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")) \
         .where("n >= needed").select("key", "band")
-    found = found.join(able, ["key", "band"], "left_semi").select("mark", "key")
+    found = found.join(able, ["key", "band"], "left_semi")
+    # Similar sets share `needed` signatures or more.  Without its `needed - 1` most frequent ones a set
+    # still keeps the rarest that it shares with any partner, while common passages no longer tie
+    # unrelated texts together.  The rows ordered here are those of one text.
+    common_first = Window.partitionBy("key", "band").orderBy(F.desc("n"), "mark")
+    often = found.groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
+    found = stored(found.join(often, "mark").withColumn(
+        "place", F.row_number().over(common_first)).where("place >= needed AND n > 1").select("mark", "key"), "rare-blocks")
     leaders = found.groupBy("mark").agg(F.min("key").alias("leader"))
     links = found.join(leaders, "mark").where("key != leader").select(
         F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
