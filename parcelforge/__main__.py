@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    python -m parcelforge JOB TABLES_DIR OUTPUT [--format parquet|csv|tsv] [--master URL]
+    python -m parcelforge JOB TABLES_DIR OUTPUT [--format parquet|csv|tsv] [--master URL] [--state DIR]
     python -m parcelforge --list
 """
 
@@ -11,7 +11,7 @@ import inspect
 import sys
 
 from parcelforge import jobs
-from parcelforge.session import build_session
+from parcelforge.session import STATE_SETTING, build_session
 from parcelforge.sources.delimited import COMMA, TAB, write_delimited
 
 
@@ -30,6 +30,8 @@ def main(argv=None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", choices=("parquet", "csv", "tsv"), default="parquet")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--state", default=None,
+                        help="folder that keeps issued account numbers from run to run")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -40,6 +42,8 @@ def main(argv=None) -> int:
     if not (args.job and args.tables_dir and args.output) or args.job not in known:
         parser.error("give a known JOB (see --list), TABLES_DIR and OUTPUT")
     spark = build_session(args.master)
+    if args.state:
+        spark.conf.set(STATE_SETTING, args.state)
     result = known[args.job](spark, args.tables_dir)
     if args.format == "parquet":
         result.write.parquet(args.output)

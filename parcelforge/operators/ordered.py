@@ -1,31 +1,35 @@
 """Scans in one global order without a single-task window.
 
 A global `row_number()` or running maximum over an unpartitioned window sends every row to
-one task.  Here the rows are range-partitioned on the order column, the small per-range
+one task.  Here the order column is cut into ranges of about equal size, the small per-range
 summary is folded into offsets, and each range is then scanned on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelforge.session import fresh_dir
 
+def _range_of(value: Column, bounds: list, first: int = 0) -> Column:
+    """Number of the range `value` lies in, found by halving the sorted upper `bounds`."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(value <= F.lit(bounds[middle]), _range_of(value, bounds[:middle], first)).otherwise(
+        _range_of(value, bounds[middle + 1:], first + middle + 1))
 
-def _ranges(df: DataFrame, order_col: str, ranges: int | None) -> DataFrame:
-    """Range-partition on `order_col`, tag each row with its range and store the result.
 
-    The staged table is written once to the shared folder, so the range assignment is
-    fixed: a lost executor or a second read cannot move a row to another range.
+def _in_ranges(df: DataFrame, order_col: str, ranges: int | None) -> DataFrame:
+    """Tag each row with `_range`, its slice of `order_col` (a number, date or time).
+
+    The bounds are approximate quantiles, computed once and kept in the plan as literals: a lost
+    executor or a second read cannot move a row to another range, and no copy is stored.
     """
-    spark: SparkSession = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.repartitionByRange(max(1, n), F.col(order_col)).withColumn(
-        "_range", F.spark_partition_id())
-    path = fresh_dir(spark, "ordered-scan")
-    staged.write.parquet(path)
-    return spark.read.parquet(path)
+    n = max(1, ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = [i / n for i in range(1, n)]
+    found = df.agg(F.percentile_approx(order_col, shares)).first()[0] if shares else None
+    return df.withColumn("_range", _range_of(F.col(order_col), sorted(set(found or []))))
 
 
 def number_rows(df: DataFrame, order_col: str, name: str = "row_no",
@@ -35,12 +39,12 @@ def number_rows(df: DataFrame, order_col: str, name: str = "row_no",
     `order_col` must be unique and not null.  The per-range counts form a table with one
     row per range, whose size is fixed by `ranges`; it is broadcast to offset each range.
     """
-    staged = _ranges(df, order_col, ranges)
-    counts = staged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _in_ranges(df, order_col, ranges)
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(order_col)
-    return (staged.join(F.broadcast(offsets), "_range")
+    return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(name, F.col("_offset") + F.row_number().over(within))
             .drop("_range", "_offset"))
 
@@ -48,12 +52,12 @@ def number_rows(df: DataFrame, order_col: str, name: str = "row_no",
 def max_before(df: DataFrame, order_col: str, value_col: str, name: str = "max_before",
                ranges: int | None = None) -> DataFrame:
     """Add `name`: the largest non-null `value_col` among rows with a smaller `order_col`."""
-    staged = _ranges(df, order_col, ranges)
-    tops = staged.groupBy("_range").agg(F.max(value_col).alias("_top"))
+    ranged = _in_ranges(df, order_col, ranges)
+    tops = ranged.groupBy("_range").agg(F.max(value_col).alias("_top"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select("_range", F.max("_top").over(before).alias("_carried"))
     within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (staged.join(F.broadcast(carried), "_range")
+    return (ranged.join(F.broadcast(carried), "_range")
             .withColumn(name, F.greatest(F.col("_carried"), F.max(value_col).over(within)))
             .drop("_range", "_carried"))
 

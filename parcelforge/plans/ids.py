@@ -14,11 +14,14 @@ from parcelforge.functions import sql_text as _q
 from parcelforge.functions.text import parse_prefixed_number
 from parcelforge.operators.ordered import max_before, number_rows
 from parcelforge.schemas import CROSSWALK
-from parcelforge.sources.versions import VersionLog
+from parcelforge.sources.versions import ConcurrentRunError, VersionLog
 
 # Account numbers are this prefix followed by a decimal number.
 ACCOUNT_PREFIX = "TRN"
 
+# Name of the crosswalk in the folder of each committed version.
+CROSSWALK_PART = "crosswalk"
+
 
 def first_import(import_history: DataFrame) -> DataFrame:
     """Rows of the earliest import file."""
@@ -76,9 +79,9 @@ def assign_stable_ids(ids: DataFrame, crosswalk: DataFrame, ranges: int | None =
     """Account number of each id: known ids keep theirs, new ids continue after the maximum.
 
     `ids` has one column `id`, distinct; a null id is an error.  New ids are numbered h+1, h+2, ... in ascending id
-    order, h being the crosswalk's high-water mark, with a range-partitioned numbering that
-    has no single-task step.  The numbering is stored before use, so a retried task cannot
-    hand out a different number.
+    order, h being the crosswalk's high-water mark, with a numbering by ranges that has no
+    single-task step.  A number depends on the ids alone, so a retried task cannot hand out a
+    different one.
     """
     checked = ids.select(F.when(F.col("id").isNull(), F.raise_error(F.lit("a county record id is null")))
                          .otherwise(F.col("id")).alias("id"))
@@ -124,25 +127,42 @@ def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
 
 
 
+def current_crosswalk(store: VersionLog, first_crosswalk: DataFrame) -> tuple[int, DataFrame]:
+    """(version, crosswalk) of the newest commit in `store`; (0, `first_crosswalk`) before any.
+
+    Import runs, `assign_and_publish` and the account stream can share one store: each commits the
+    whole crosswalk as `crosswalk` in its version folder, so no two of them issue one number.
+    """
+    latest = store.latest()
+    if latest is None:
+        return 0, first_crosswalk
+    return latest[0], store.spark.read.schema(CROSSWALK).parquet(f"{latest[1]}/{CROSSWALK_PART}")
+
+
 def assign_and_publish(ids: DataFrame, first_crosswalk: DataFrame, root: str,
-                       ranges: int | None = None) -> DataFrame:
+                       ranges: int | None = None, attempts: int = 1) -> DataFrame:
     """Assign accounts to `ids` and publish the updated crosswalk as the next version.
 
     The run starts from the newest committed crosswalk below `root` (or from
     `first_crosswalk` when there is none), stores its assignments, and commits the updated
-    crosswalk in one step.  A second writer that started from the same version fails
-    instead of issuing the same numbers again.  Returns the stored assignments.
+    crosswalk in one step.  A second writer that started from the same version cannot commit;
+    it starts again from the new version up to `attempts` times in all, then fails.
+    Returns the stored assignments.
     """
     spark = ids.sparkSession
     log = VersionLog(spark, root)
-    latest = log.latest()
-    crosswalk = (spark.read.schema(CROSSWALK).parquet(f"{latest[1]}/data") if latest
-                 else first_crosswalk)
-    name, folder = log.new_run()
-    assign_stable_ids(ids, crosswalk, ranges).write.parquet(f"{folder}/assigned")
-    assigned = spark.read.parquet(f"{folder}/assigned")
-    updated_crosswalk(crosswalk, assigned).write.parquet(f"{folder}/data")
-    log.commit(latest[0] if latest else 0, name)
+    for attempt in range(1, attempts + 1):
+        base, crosswalk = current_crosswalk(log, first_crosswalk)
+        name, folder = log.new_run()
+        assign_stable_ids(ids, crosswalk, ranges).write.parquet(f"{folder}/assigned")
+        assigned = spark.read.parquet(f"{folder}/assigned")
+        updated_crosswalk(crosswalk, assigned).write.parquet(f"{folder}/{CROSSWALK_PART}")
+        try:
+            log.commit(base, name)
+            break
+        except ConcurrentRunError:
+            if attempt == attempts:
+                raise
     return assigned
 
 

@@ -98,6 +98,9 @@ IMPORT_FILE = _struct(
 
 IMPORT_HISTORY = _struct(("seq", L), ("import_date", D), *[(f.name, f.dataType) for f in IMPORT_FILE])
 
+# An import file with its line numbers, which decide between lines of one parcel.
+NUMBERED_IMPORT = _struct(("seq", L), *[(f.name, f.dataType) for f in IMPORT_FILE])
+
 # The seven columns of the back-office mailing report.
 REPORT_COLUMNS = (
     "county_id", "parcel_id", "ce_account_number", "print_key", "account_number",

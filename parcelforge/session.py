@@ -70,6 +70,19 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+# Folder that keeps what one run leaves for the next: the accounts issued so far.
+STATE_SETTING = "spark.parcelforge.state.dir"
+
+
+def state_dir(spark: SparkSession, purpose: str) -> str:
+    """The lasting folder for `purpose` below the one that `STATE_SETTING` names.
+
+    Without the setting it is a new folder, so that every run starts from the input tables.
+    """
+    lasting = spark.conf.get(STATE_SETTING, None)
+    return f"{lasting.rstrip('/')}/{purpose}" if lasting else fresh_dir(spark, purpose)
+
+
 def stage(df, purpose: str = "stage"):
     """Write `df` to a new folder below the shared folder and return it read back.
 

@@ -34,14 +34,15 @@ def snapshot_or_load(spark: SparkSession, root: str, build: Callable[[], DataFra
     return spark.read.schema(schema).parquet(f"{latest[1]}/data").select(*schema.fieldNames())
 
 
-def publish_version(spark: SparkSession, root: str, df: DataFrame, schema: StructType) -> DataFrame:
-    """Write `df` as the next version below `root` and return it read back from there.
+def publish_version(spark: SparkSession, root: str, df: DataFrame, schema: StructType,
+                    part: str = "data") -> DataFrame:
+    """Write `df` as `part` of the next version below `root` and return it read back from there.
 
     The previous versions stay readable; `VersionLog(spark, root).folder(n)` finds them.
     """
     log = VersionLog(spark, root)
     latest = log.latest()
     name, folder = log.new_run()
-    df.select(*schema.fieldNames()).write.parquet(f"{folder}/data")
+    df.select(*schema.fieldNames()).write.parquet(f"{folder}/{part}")
     version = log.commit(latest[0] if latest else 0, name)
-    return spark.read.schema(schema).parquet(f"{log.folder(version)}/data")
+    return spark.read.schema(schema).parquet(f"{log.folder(version)}/{part}")

@@ -53,10 +53,16 @@ class VersionLog:
             stream.close()
         return f"{self.root}/runs/{name}"
 
-    def latest(self) -> tuple[int, str] | None:
-        """(version, folder) of the newest committed version, or None."""
-        versions = self.versions()
-        return (versions[-1], self.folder(versions[-1])) if versions else None
+    def latest(self, part: str = "") -> tuple[int, str] | None:
+        """(version, folder) of the newest committed version whose folder holds `part`, or None."""
+        for version in reversed(self.versions()):
+            folder = self.folder(version)
+            if not part:
+                return version, folder
+            fs, p = self._path(f"{folder}/{part}")
+            if fs.exists(p):
+                return version, folder
+        return None
 
     def new_run(self) -> tuple[str, str]:
         """(name, folder) of a fresh, private run folder."""

@@ -2,9 +2,9 @@
 
 An id gets its account the first time it is seen: ids of the crosswalk keep theirs, other
 ids get the next numbers after the high-water mark.  `dropDuplicates` on the id (state in the
-checkpoint) makes a repeated feature or a replayed file invisible.  Each micro-batch numbers
-its new ids after the running total of the previous committed batch and commits its accounts
-before anything can read them, so a restart never issues a number twice.
+checkpoint) makes a repeated feature or a replayed file invisible.  Each micro-batch commits its
+accounts to the crosswalk store before anything can read them.  A replayed batch finds them there,
+so a restart never issues a second number, and import runs may use the same store meanwhile.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelforge import schemas
-from parcelforge.plans.ids import ACCOUNT_PREFIX, high_water_mark
-from parcelforge.operators.ordered import number_rows
+from parcelforge.plans.ids import assign_and_publish, current_crosswalk
 from parcelforge.sources.files import stream_parquet
+from parcelforge.sources.snapshots import snapshot_or_load
 from parcelforge.sources.versions import VersionLog
 from parcelforge.streaming.batches import publish_batch, read_committed
 
@@ -25,44 +25,38 @@ ISSUED = T.StructType([
     T.StructField("is_new", T.BooleanType()),
 ])
 
-TOTAL = T.StructType([T.StructField("issued_through", T.LongType())])
-
-
-def _issued_before(spark: SparkSession, root: str, batch_id: int) -> int:
-    """Accounts issued by the committed batches before `batch_id` (one small file read)."""
-    log = VersionLog(spark, root)
-    earlier = [v for v in log.versions() if v <= batch_id]
-    if not earlier:
-        return 0
-    return spark.read.schema(TOTAL).parquet(f"{log.folder(earlier[-1])}/total").first()["issued_through"]
+# Times a batch starts again when another writer commits accounts first.
+ATTEMPTS = 10
 
 
 def run_id_stream(spark: SparkSession, address_points_path: str, crosswalk: DataFrame,
                   state_dir: str, municipality: str | None = "LAKEVIEW CITY",
-                  files_per_batch: int | None = None, available_now: bool = True):
-    """Start (or restart) the account-issuing stream below `state_dir`."""
+                  files_per_batch: int | None = None, available_now: bool = True,
+                  accounts_dir: str | None = None):
+    """Start (or restart) the account-issuing stream below `state_dir`.
+
+    `accounts_dir` is the crosswalk store, shared with import runs or (by default) the stream's own;
+    `crosswalk` counts only while that store is empty.  Accounts known at the stream's first start
+    are stored once; `is_new` marks all others, also after restarts.
+    """
+    store = accounts_dir or f"{state_dir}/crosswalk"
+    known = snapshot_or_load(spark, f"{state_dir}/known", lambda: current_crosswalk(
+        VersionLog(spark, store), crosswalk)[1], schemas.CROSSWALK)
     points = stream_parquet(spark, address_points_path, schemas.ADDRESS_POINTS, files_per_batch)
     if municipality is not None:
         points = points.where(F.col("properties.MCDNAME") == municipality)
     first_seen = points.select("id").dropDuplicates(["id"])
-    mark = high_water_mark(crosswalk).first()["high_water_mark"]
-    known = crosswalk.withColumnRenamed("county_record_id", "id")
     out = f"{state_dir}/accounts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         def write(folder: str) -> None:
-            before = _issued_before(spark, out, batch_id)
-            ids = batch.select("id").distinct().join(known, "id", "left")
-            old = ids.where(F.col("ce_account_number").isNotNull()).select(
-                F.col("id").alias("county_record_id"), "ce_account_number", F.lit(False).alias("is_new"))
-            fresh = number_rows(ids.where(F.col("ce_account_number").isNull()).select("id"), "id")
-            new = fresh.select(
-                F.col("id").alias("county_record_id"),
-                F.concat(F.lit(ACCOUNT_PREFIX), (F.lit(mark + before) + F.col("row_no")).cast("string"))
-                .alias("ce_account_number"), F.lit(True).alias("is_new"))
-            old.unionByName(new).write.parquet(f"{folder}/rows")
-            issued = fresh.count()
-            spark.createDataFrame([(before + issued,)], TOTAL).write.parquet(f"{folder}/total")
+            batch.select("id").distinct().write.parquet(f"{folder}/ids")
+            seen = spark.read.schema("id long").parquet(f"{folder}/ids")
+            assigned = assign_and_publish(seen, known, store, attempts=ATTEMPTS).drop("is_new")
+            earlier = known.select("county_record_id", F.lit(False).alias("is_new"))
+            assigned.join(earlier, "county_record_id", "left").select(
+                "county_record_id", "ce_account_number", F.coalesce("is_new", F.lit(True)).alias("is_new")
+            ).write.parquet(f"{folder}/rows")
 
         publish_batch(spark, out, batch_id, write)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelforge import schemas
 
@@ -42,6 +43,17 @@ class Tables:
             _CHECKED_PATHS.add(path)
         return self.spark.read.schema(declared).parquet(path)
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes when a file of the tables `names` is added, removed or rewritten.
+
+        Spark lists the files with their sizes and times; their contents are not read.
+        """
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            [self.path(n) for n in names])
+        found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(
+            F.xxhash64("path", "length", "modificationTime")).alias("files")).first()
+        return f"{found['n']}-{(found['files'] or 0) % 2 ** 64:016x}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.read(name)
