@@ -13,6 +13,11 @@ from parcelforge.llm.source_mixing import mix_counted, word_count
 from parcelforge.llm.toxicity import add_toxicity
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add `_row`, the id and a hash of the text: different texts may share an id or have none."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the compression bands and the word rules."""
     return add_quality(docs.select("*", F.struct("*").alias("_document"))).where("kept").select("_document.*")
@@ -28,24 +33,27 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows that repeat this id and text are copies too; the first of equal rows stays.
+    Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"))
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = with_row(docs)
+    groups = near_duplicates(rows, "_row")
+    dropped = groups.where("component_id < _row").select("_row").distinct()
+    return rows.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = leaked_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row(docs)
+    leaks = leaked_items(rows, read_table(spark, folder, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the standard mix takes, with `size`, `source_size`, `target` and `taken`."""
-    sizes = stored(docs.select("doc_id", "source", word_count().alias("size")), "document-sizes")
-    taken = mix_counted(sizes).where("taken > 0").drop("source")
-    return docs.join(taken, "doc_id")
+    rows = with_row(docs)
+    sizes = stored(rows.select(F.col("_row").alias("doc_id"), "source", word_count().alias("size")), "document-sizes")
+    taken = mix_counted(sizes).where("taken > 0").drop("source").withColumnRenamed("doc_id", "_row")
+    return rows.join(taken, "_row").drop("_row")
 
 
 STAGES = [

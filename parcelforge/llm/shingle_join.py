@@ -251,9 +251,11 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
                        "key", "hashes"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("key", ignore_index=True)
-        edges = forest([np.frombuffer(h, np.uint64) for h in group["hashes"]])
-        keys = group["key"].to_numpy()
+        # A repeated id may also have brought in other texts, or the same one again.
+        sets = {key: found for key, found in zip(group["key"], (np.frombuffer(h, np.uint64) for h in group["hashes"]))
+                if set_key(found) == key}
+        keys = sorted(sets)
+        edges = forest([sets[k] for k in keys])
         return pd.DataFrame({"a": [keys[i] for i, _ in edges], "b": [keys[j] for _, j in edges]}, dtype="int64")
 
     return squares.groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint")
