@@ -1,8 +1,9 @@
 """Match address points arriving as a stream to the roll parcel of their print key.
 
-The roll side (one parcel per print key) is a static DataFrame joined to the stream; each
-point id is matched once (`dropDuplicates` on the id) and written to a Parquet file sink,
-whose own commit log makes the output exactly-once across restarts.
+The roll side (one parcel per print key) is stored once per start.  Each point id is matched once
+(`dropDuplicates` on the id).  A micro-batch stores its points and joins them as an ordinary batch
+query, where adaptive execution splits a print key that many points share; a streaming join
+would send them all to one task.  Batches are published exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelforge import schemas
+from parcelforge.session import stage
 from parcelforge.sources.files import stream_parquet
+from parcelforge.streaming.batches import publish_batch, read_committed
 
+POINT_SCHEMA = "id bigint, print_key string"
 MATCH_SCHEMA = "id bigint, parcel_id bigint"
 
 
@@ -30,12 +34,18 @@ def run_address_match_stream(spark: SparkSession, address_points_path: str, parc
     points = stream_parquet(spark, address_points_path, schemas.ADDRESS_POINTS, files_per_batch)
     if municipality is not None:
         points = points.where(F.col("properties.MCDNAME") == municipality)
-    matched = (points.select("id", F.col("properties.PRINTKEY").alias("print_key"))
-               .dropDuplicates(["id"])
-               .join(parcel_per_print_key(parcel), "print_key", "left")
-               .select("id", "parcel_id"))
-    writer = (matched.writeStream.format("parquet").outputMode("append")
-              .option("path", f"{state_dir}/matches")
+    first_seen = points.select("id", F.col("properties.PRINTKEY").alias("print_key")).dropDuplicates(["id"])
+    parcels = stage(parcel_per_print_key(parcel), "parcel-per-print-key")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        def write(folder: str) -> None:
+            batch.write.parquet(f"{folder}/points")
+            arrived = spark.read.schema(POINT_SCHEMA).parquet(f"{folder}/points")
+            arrived.join(parcels, "print_key", "left").select("id", "parcel_id").write.parquet(f"{folder}/rows")
+
+        publish_batch(spark, f"{state_dir}/matches", batch_id, write)
+
+    writer = (first_seen.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -45,8 +55,8 @@ def run_address_match_stream(spark: SparkSession, address_points_path: str, parc
 
 
 def address_matches(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The matches the file sink has committed."""
-    return spark.read.schema(MATCH_SCHEMA).parquet(f"{state_dir}/matches")
+    """The matches of all committed batches."""
+    return read_committed(spark, f"{state_dir}/matches", "rows", MATCH_SCHEMA)
 
 
 # SQL (DuckDB) stating what the stream's final result is. ---------------------------------

@@ -30,15 +30,28 @@ def publish_batch(spark: SparkSession, root: str, batch_id: int,
     return True
 
 
-def committed_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every committed batch, in batch order."""
+def committed_folders(spark: SparkSession, root: str, full_every: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, folder) of the committed batches, in batch order.
+
+    With `full_every`, each batch for which `is_full` holds repeats all that earlier ones left, so
+    only the last such batch and its successors are returned.
+    """
     log = VersionLog(spark, root)
-    return [(v - 1, log.folder(v)) for v in log.versions()]
+    batches = [v - 1 for v in log.versions()]
+    if full_every:
+        start = max((b for b in batches if is_full(b, full_every)), default=0)
+        batches = [b for b in batches if b >= start]
+    return [(b, log.folder(b + 1)) for b in batches]
+
+
+def is_full(batch_id: int, full_every: int) -> bool:
+    """Whether a batch holds the whole result so far: each `full_every`-th one does."""
+    return (batch_id + 1) % full_every == 0
 
 
-def read_committed(spark: SparkSession, root: str, sub: str, schema) -> DataFrame:
-    """The union of `sub` below every committed batch folder (empty when there is none)."""
-    paths = [f"{folder}/{sub}" for _, folder in committed_folders(spark, root)]
+def read_committed(spark: SparkSession, root: str, sub: str, schema, full_every: int | None = None) -> DataFrame:
+    """The union of `sub` below the `committed_folders` (empty when there is none)."""
+    paths = [f"{folder}/{sub}" for _, folder in committed_folders(spark, root, full_every)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -5,6 +5,9 @@ stream has no watermark.  A change id delivered again after a restart is dropped
 `dropDuplicates` on the id, whose state lives in the checkpoint.  The per-parcel state is a
 count, a minimum, a maximum and the set of change days, which is bounded by the calendar
 even for a parcel with a large share of all changes.
+
+A micro-batch publishes the parcels that it changed; every `FULL_EVERY`-th one publishes all
+parcels, so readers never open more than that many batches.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from pyspark.sql import types as T
 
 from parcelforge import schemas
 from parcelforge.sources.files import stream_parquet
-from parcelforge.streaming.batches import publish_batch, read_committed
+from parcelforge.streaming.batches import is_full, publish_batch, read_committed
 
 KEYS = ["swis", "parcel_id"]
 
+# Part of the stored format: readers and later runs of one stream must use the same value.
+FULL_EVERY = 20
+
 CHANGE_SUMMARY = T.StructType([
     T.StructField("swis", T.StringType()), T.StructField("parcel_id", T.LongType()),
     T.StructField("changes", T.LongType()), T.StructField("first_change", T.TimestampNTZType()),
@@ -46,8 +52,11 @@ def run_change_stream(spark: SparkSession, track_mgr_path: str, state_dir: str,
     out = f"{state_dir}/summaries"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(spark, out, batch_id, lambda folder: batch.withColumn(
-            "batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{folder}/rows"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if is_full(batch_id, FULL_EVERY):
+            earlier = read_committed(batch.sparkSession, out, "rows", CHANGE_SUMMARY, FULL_EVERY)
+            rows = latest_summaries(earlier.unionByName(rows))
+        publish_batch(spark, out, batch_id, lambda folder: rows.write.parquet(f"{folder}/rows"))
 
     writer = (change_summary(source).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -58,13 +67,18 @@ def run_change_stream(spark: SparkSession, track_mgr_path: str, state_dir: str,
     return query
 
 
-def change_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current per-parcel summary: each parcel's row from the latest committed batch."""
-    rows = read_committed(spark, f"{state_dir}/summaries", "rows", CHANGE_SUMMARY)
-    latest = F.max_by(F.struct("changes", "first_change", "last_change", "change_days"), "batch_id")
+def latest_summaries(rows: DataFrame) -> DataFrame:
+    """Each parcel's row from the latest batch that has one."""
+    latest = F.max_by(F.struct("changes", "first_change", "last_change", "change_days", "batch_id"), "batch_id")
     return rows.groupBy(*KEYS).agg(latest.alias("_s")).select(*KEYS, "_s.*")
 
 
+def change_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current per-parcel summary, from the committed batches."""
+    rows = read_committed(spark, f"{state_dir}/summaries", "rows", CHANGE_SUMMARY, FULL_EVERY)
+    return latest_summaries(rows).drop("batch_id")
+
+
 # SQL (DuckDB) stating what the stream's final result is. ---------------------------------
 
 PARCEL_CHANGE_STREAM_SQL = """

@@ -9,6 +9,7 @@ from parcelforge import schemas
 from parcelforge.session import fresh_dir
 from parcelforge.streaming import addresses as address_stream
 from parcelforge.streaming import changes, ids as id_stream
+from parcelforge.streaming.batches import committed_folders
 from tests.conftest import rows
 
 T0 = dt.datetime(2024, 3, 1, 9, 30)
@@ -80,3 +81,17 @@ def test_change_stream_keeps_running_until_stopped(spark):
         query.stop()
     assert rows(changes.change_stream_result(spark, state)) == \
         [("100", 7, 3, T0, T0 + dt.timedelta(days=5), 2)]
+
+
+def test_change_summary_is_read_from_few_batches(spark, monkeypatch):
+    monkeypatch.setattr(changes, "FULL_EVERY", 3)
+    source, state = fresh_dir(spark, "test-src"), fresh_dir(spark, "test-stream")
+    for day in range(7):  # parcel 7 changes every day, parcel 8 only on the first
+        _changes(spark, source, [(day, "100", 7, T0 + dt.timedelta(days=day), "parcel", "u")]
+                 + [(100, "100", 8, T0, "parcel", "u")] * (day == 0))
+    changes.run_change_stream(spark, source, state, files_per_batch=1)
+    committed = committed_folders(spark, f"{state}/summaries")
+    assert len(committed) >= 7
+    assert len(committed_folders(spark, f"{state}/summaries", 3)) <= 3
+    assert rows(changes.change_stream_result(spark, state)) == [
+        ("100", 7, 7, T0, T0 + dt.timedelta(days=6), 7), ("100", 8, 1, T0, T0, 1)]
