@@ -3,11 +3,14 @@
 An item may differ from its copy by a share of its length.  Cut into one piece more than that
 number of edits, at least one piece must survive unchanged (the pigeonhole principle).  One
 automaton finds all pieces in a text; around each hit the whole item is checked with Myers'
-bit-parallel edit distance.  Case, punctuation and spacing are levelled first.
+bit-parallel edit distance.  Case, punctuation and spacing are levelled first, in any script.
 """
 
 from __future__ import annotations
 
+import re
+from unicodedata import category, normalize
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +22,23 @@ ERROR_SHARE = 0.05
 # Items are collected and broadcast in blocks of about this many bytes; each block is one pass.
 BLOCK_BYTES = 20_000_000
 
-_LEVEL = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))
+_ASCII = bytes(c if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+# Soft hyphens, joiners, direction marks and variation selectors stand inside words and are not seen.
+_UNSEEN = re.compile("[\u00AD\u200B-\u200F\u202A-\u202E\u2060-\u2064\uFE00-\uFE0F\uFEFF]+")
+# Capitals leave out the Greek accent, and Turkish has a dotted capital I and a dotless small one.
+_CAPITALS = dict(zip("άέήίόύώΐΰı\u0307", [*"αεηιουωϊϋi", ""]))
+_CAPITAL = re.compile(f"[{''.join(_CAPITALS)}]")
+# Vowel signs and other marks belong to their word, although \w leaves them out.
+_BREAKS = re.compile(f"[^\\w{''.join(c for c in map(chr, range(0x300, 0x1F000)) if category(c)[0] == 'M')} ]+")
 
 
 def level(text: bytes | None) -> str:
-    """Lower-cased words between single spaces, one character for each byte."""
-    return f" {b' '.join((text or b'').lower().translate(_LEVEL).split()).decode('latin-1')} "
+    """Case-folded words between single spaces."""
+    words = (text or b"").lower().translate(_ASCII).decode("utf-8", "replace")
+    if not words.isascii():
+        words = normalize("NFKC", _BREAKS.sub(" ", _UNSEEN.sub("", words)))
+        words = _CAPITAL.sub(lambda c: _CAPITALS[c[0]], normalize("NFKC", words.casefold()))
+    return f" {' '.join(words.split())} "
 
 
 def edit_distance(item: str, text: str, most: int) -> int | None:

@@ -103,6 +103,24 @@ def test_edit_distance_and_leaks(spark):
     assert found == {(len(ODD), 9), (len(ODD) + 1, 9)}
 
 
+@pytest.mark.parametrize("item, copy", [
+    ("L’été dernier, l’élève a répété à sa mère où était née la fée", None),
+    ("Съешь же ещё этих мягких французских булок, да выпей чаю", None),
+    ("Η γρήγορη αλεπού πηδάει πάνω από τον τεμπέλη σκύλο", "Η ΓΡΗΓΟΡΗ ΑΛΕΠΟΥ ΠΗΔΑΕΙ ΠΑΝΩ ΑΠΟ ΤΟΝ ΤΕΜΠΕΛΗ ΣΚΥΛΟ"),
+    ("Işıklı kıyıda iki kişi ılık rüzgarı dinledi", "IŞIKLI KIYIDA İKİ KİŞİ ILIK RÜZGARI DİNLEDİ"),
+    ("It's what he's said: they're sure we'll go, and I'd say it isn't", "It’s what he’s said – they’re sure we’ll go… and I’d say it isn’t"),
+    ("an ordinary example sentence", "an ordi\u00ADnary exam\u00ADple sen\u00ADtence"),
+])
+def test_leaks_are_found_whatever_their_case_and_punctuation(item, copy):
+    # Sentences made up for the test.
+    items = decontamination.Items([(1, item.encode())], decontamination.ERROR_SHARE)
+    assert items.find(decontamination.level(f"Une «{copy or item.upper()}» ?".encode())) == [(1, 0)]
+
+
+def test_vowel_signs_tell_words_apart():
+    assert decontamination.level("की".encode()) != decontamination.level("का".encode())
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = ODD + [" ".join(rng.choices(WORDS, k=rng.randint(1, 60))) for _ in range(400)]
     docs = table(spark, texts).select("doc_id", "source", source_mixing.word_count().alias("size"))
