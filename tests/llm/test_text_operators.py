@@ -203,6 +203,28 @@ def test_threads_follow_quotes(spark):
         4: (None, 4, 0, ""), 5: (None, 5, 0, "Hello")}
 
 
+def parents(spark, *mails):
+    rows = quotation_linking.link_quotations(spark.createDataFrame(
+        list(enumerate(mails)), "id bigint, text string"), "id", "id").collect()
+    return [r["parent_id"] for r in sorted(rows, key=lambda r: r["message_id"])]
+
+
+def test_a_reply_may_quote_parts_of_a_message(spark):
+    # A made-up mail exchange.
+    assert parents(
+        spark, "Hello all,\n\nthe pump is broken.\nWho can mend it?\n\nAlso, the lamp flickers.", "Hello all,\n\nlunch is at noon.",
+        "> Also, the lamp flickers.\nI have a new one.", "> Who can mend it?\nI can.",
+        "> Hello all,\n>\n> the pump is broken. Who\n> can mend it?\nAsk Kim.") == [None, None, 0, 0, 0]
+
+
+def test_frequent_sentences_do_not_merge_threads(spark):
+    # Made-up mails: both threads hold the same thanks, and the last two mails answer one that is missing.
+    assert parents(
+        spark, "The red car is sold.", "The blue boat is sold.", "> The red car is sold.\nThanks.", "> The blue boat is sold.\nThanks.",
+        ">> The red car is sold.\n> Thanks.\nWelcome.", "> Thanks.\nFor what?", ">> The blue boat is sold.\n> To whom?\nTo Kim.",
+        "Thanks.", ">> The red car is sold.\n> Thanks.\nSure.") == [None, None, 0, 1, 2, 3, 1, None, 2]
+
+
 @pytest.mark.parametrize("run", [
     shingle_join.near_duplicates, compression_bands.add_quality, license_scan.scan_licenses,
     lambda d: latent_states.score_texts(d.selectExpr("*", "true AS learn"), "learn"),
