@@ -5,6 +5,8 @@ label to report.  Every family is looked for in each phrasing, which gives the o
 the first phrasing is the surest.
 """
 
+import re
+
 # keyword | name as a regular expression | label
 FAMILIES = """
 gnu|(?:the )?gnu affero general public licen[sc]e(?: as published by the free software foundation)?|agpl
@@ -90,8 +92,14 @@ PHRASINGS = (
 TOO_SHORT_ALONE = ("gpl", "lgpl", "agpl", "mpl", "cc0", "cddl", "eupl", "odbl", "asl", "domain", "cecill")
 
 
-def rules() -> list[tuple[str, str, str, int, float]]:
-    """(keyword, regular expression, label, priority, sureness); a lower priority wins."""
+def required(pattern: str) -> str:
+    """Letters that every match of `pattern` contains, to try it on fewer texts; may be empty."""
+    fixed = re.sub(r"\(\?:[^()]*\)\?", "", pattern)
+    return next((letters for part, letters in (("licen[sc]e", "licen"), (" under ", " under ")) if part in fixed), "")
+
+
+def rules() -> list[tuple[str, str, str, str, int, float]]:
+    """(keyword, required letters, regular expression, label, priority, sureness); a lower priority wins."""
     families = [line.split("|", 1) for line in FAMILIES]
     out = []
     for order, (phrase, sure) in enumerate(PHRASINGS):
@@ -99,6 +107,6 @@ def rules() -> list[tuple[str, str, str, int, float]]:
             name, label = rest.rsplit("|", 1)
             if phrase != "{name}" or keyword not in TOO_SHORT_ALONE:
                 version = r"(?:,? (?:version|v) ?[0-9]+(?: [0-9]+)?)?"
-                out.append((keyword, phrase.replace("{name}", name) + version, label,
-                            order * len(families) + place, sure))
+                pattern = phrase.replace("{name}", name) + version
+                out.append((keyword, required(pattern), pattern, label, order * len(families) + place, sure))
     return out

@@ -1,7 +1,7 @@
 """Licence statements in texts, found with Spark SQL functions alone.
 
 A text becomes its lower-cased words between single spaces.  A rule of `license_rules` is tried
-only if its keyword is among them, so most texts meet no regular expression.  Where detections
+only if its keyword is among them and the letters it requires occur, so most texts meet no regular expression.  Where detections
 overlap, one that lies inside another is dropped; of two over the same words the rule with the
 lower priority number stays.  Plain phrases are counted besides, whatever the rules decide.
 """
@@ -75,13 +75,12 @@ def scan_licenses(df: DataFrame, text_col: str = "text", phrases: dict[str, str]
             - ((F.size("_words") > 1) & (F.element_at("_words", -1) == "")).cast("int"))
     base = F.concat(*[F.when(F.contains("_line", F.lit(f" {p} ")), places(
         F.col("_line"), F.lit(p), F.lit(label), F.lit(0), F.lit(0.5))).otherwise(none) for p, label in phrases.items()])
-    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(p).alias("pattern"), F.lit(label).alias("label"),
+    table = F.array(*[F.struct(F.lit(k).alias("keyword"), F.lit(r).alias("required"), F.lit(p).alias("pattern"), F.lit(label).alias("label"),
                                F.lit(order).alias("priority"), F.lit(sure).alias("sure"))
-                      for k, p, label, order, sure in known])
-    tried = F.filter(table, lambda r: F.array_contains("_keys", r.keyword))
+                      for k, r, p, label, order, sure in known])
+    tried = F.filter(table, lambda r: F.array_contains("_keys", r.keyword) & F.contains(F.col("_line"), r.required))
     hits = F.flatten(F.transform(tried, lambda r: places(F.col("_line"), r.pattern, r.label, r.priority, r.sure)))
-    stated = F.col("_line").rlike("licen[sc]|lizenz|licencia|spdx|(?:released|distributed|available|published) |commons|public domain")
-    df = df.withColumn("_base", base).withColumn("_hits", F.when(stated, hits).otherwise(none))
+    df = df.withColumn("_base", base).withColumn("_hits", F.when(F.size("_keys") > 0, hits).otherwise(none))
     df = df.withColumn("_found", unsuppressed(F.col("_hits")))
 
     def joined(found: Column) -> Column:

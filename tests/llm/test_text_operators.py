@@ -148,6 +148,14 @@ def test_license_places_and_labels(spark):
     assert rows[-len(ODD)]["n_words"] == 0 and rows[-len(ODD)]["labels"] == ""
 
 
+def test_licenses_are_found_without_further_words(spark):
+    expected = {
+        "Photo: A. Smith, CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "Apache-2.0": "apache", "WTFPL": "wtfpl", "0BSD": "0bsd",
+        "under the terms of the GPL": "gpl", "Wir fahren mit dem Rad.": ""}
+    rows = license_scan.scan_licenses(table(spark, list(expected))).collect()
+    assert {r["text"]: r["labels"] for r in rows} == expected
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     model = latent_states.Model.guess(np.array([5.0, 3.0, 2.0]))
     text = [0, 2, 1, 1]
