@@ -2,7 +2,8 @@
 
 A family has a keyword that its statements must contain, a regular expression for its name and the
 label to report.  Every family is looked for in each phrasing, which gives the ordered rule list:
-the first phrasing is the surest.
+the first phrasing is the surest.  Signatures recognise the wording of licence texts and file headers
+that do not give the licence's name.
 """
 
 import re
@@ -92,6 +93,39 @@ PHRASINGS = (
 TOO_SHORT_ALONE = ("gpl", "lgpl", "agpl", "mpl", "cc0", "cddl", "eupl", "odbl", "asl", "domain", "cecill")
 
 
+# keyword | characteristic sentence as a regular expression | label
+SIGNATURES = """
+hereby|permission is hereby granted free of charge(?: to any person obtaining a copy of this software and associated documentation files)?|mit
+hereby|permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation|bsl
+hereby|permission is hereby granted free of charge to any person obtaining a copy of the font software|ofl
+hereby|permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted|0bsd
+hereby|permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice|isc
+agreement|permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement|postgresql
+redistribution|redistribution and use in source and binary forms(?: with or without modification are permitted)?|bsd
+endorse|neither the names? of (?:[^ ]+ ){1,15}may be used to endorse or promote products|bsd-3-clause
+advertising|all advertising materials mentioning features or use of this software must display|bsd-4-clause
+applicable|unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis|apache
+copyleft|the gnu general public license is a free copyleft license|gpl
+cooperation|specifically designed to ensure cooperation with the community in the case of network server software|agpl
+mpl|if a copy of the mpl was not distributed with this file|mpl
+accompanying|the accompanying program is provided under the terms of this eclipse public license|epl
+plainly|altered source versions must be plainly marked as such|zlib
+unencumbered|this is free and unencumbered software released into the public domain|unlicense
+waived|waived all copyright and related or neighbou?ring rights|cc0
+credit|you must give appropriate credit provide a link to the license and indicate if changes were made|cc-by
+remix|if you remix transform or build upon the material you must distribute your contributions under the same license|cc-by-sa
+remix|if you remix transform or build upon the material you may not distribute the modified material|cc-by-nd
+commercial|you may not use the material for commercial purposes|cc-by-nc
+intent|the intent of this document is to state the conditions under which a package may be copied|artistic
+psf|psf is making python (?:[^ ]+ ){0,4}available to licensee|psf
+openssl|this product includes software developed by the openssl project|openssl
+php|this product includes php software|php
+beer|you think this stuff is worth it you can buy me a beer|beerware
+evil|the software shall be used for good not evil|json
+unauthorized|unauthorized copying of this file via any medium is strictly prohibited|proprietary
+""".strip().splitlines()
+
+
 def required(pattern: str) -> str:
     """Letters that every match of `pattern` contains, to try it on fewer texts; may be empty."""
     fixed = re.sub(r"\(\?:[^()]*\)\?", "", pattern)
@@ -109,4 +143,7 @@ def rules() -> list[tuple[str, str, str, str, int, float]]:
                 version = r"(?:,? (?:version|v) ?[0-9]+(?: [0-9]+)?)?"
                 pattern = phrase.replace("{name}", name) + version
                 out.append((keyword, required(pattern), pattern, label, order * len(families) + place, sure))
+    for place, line in enumerate(SIGNATURES, len(PHRASINGS) * len(families)):
+        keyword, pattern, label = line.split("|")
+        out.append((keyword, required(pattern), pattern, label, place, 0.9))
     return out

@@ -148,10 +148,14 @@ def test_license_places_and_labels(spark):
     assert rows[-len(ODD)]["n_words"] == 0 and rows[-len(ODD)]["labels"] == ""
 
 
-def test_licenses_are_found_without_further_words(spark):
+def test_licenses_are_found_without_further_words_and_by_their_wording(spark):
     expected = {
         "Photo: A. Smith, CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa", "Apache-2.0": "apache", "WTFPL": "wtfpl", "0BSD": "0bsd",
-        "under the terms of the GPL": "gpl", "Wir fahren mit dem Rad.": ""}
+        "under the terms of the GPL": "gpl", "Wir fahren mit dem Rad.": "",
+        "Redistribution and use in source and binary forms": "bsd",
+        "Permission is hereby granted, free of charge": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice": "isc"}
     rows = license_scan.scan_licenses(table(spark, list(expected))).collect()
     assert {r["text"]: r["labels"] for r in rows} == expected
 
