@@ -3,6 +3,7 @@
 Both tokenizers cover the same bytes, so a text's tokens are lined up by the offsets at which they
 end.  A dictionary from end to index on each side, and the sorted intersection of their keys, cut both
 id lists into groups that cover equal bytes; within a group every two overlapping tokens are linked.
+Words repeat, so each worker aligns a word once and remembers the result.
 
 How many documents hold an id pair is a count over the whole corpus.  Documents are packed into chunks
 of bounded size, and only a chunk's distinct pairs are shuffled: they are summed by pair, and each chunk
@@ -11,14 +12,18 @@ gets back the totals of its own pairs.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +33,17 @@ from parcelforge.llm.frames import read_table, stored
 
 # A chunk is closed once its documents hold this many distinct pairs in all.
 CHUNK_PAIRS = 1_000_000
+# A worker remembers once to twice this many segments, of up to this many characters.
+CACHE_SIZE, CACHED_LENGTH = 250_000, 60
+
+# White space and the word after it, up to the next space or line feed.  Other white space between two
+# words, and at a text's end, stays with the word before it.
+SEGMENT = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*(?:\s+\Z)?|\s+")
+# Pieces with a space behind another character, or with a line feed, would cross segments.
+ACROSS = re.compile(r"[^▁]▁|\n")
+
+# How byte-level tokenizers cut a text before they merge bytes.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The character that byte-level vocabularies write for each byte: itself if it prints, else the next
 # free character from U+0100 on.
@@ -45,6 +61,16 @@ def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
             else tokenizer.id_to_token(i).encode() for i in range(size)]
 
 
+def byte_level_encoder(model: str, tokenizer: Tokenizer, tokens: list[bytes]) -> Callable[[str], list[int]]:
+    """Ids of a text.  Where ids count up in the order of the merges, as usual, they are ranks too, and
+    the quicker rank encoder gives the same ids."""
+    merges = [m if isinstance(m, str) else " ".join(m) for m in json.loads(model)["model"]["merges"]]
+    ranks = {token: i for i, token in enumerate(tokens[:256 + len(merges)])}
+    if [tokenizer.token_to_id(m.replace(" ", "")) for m in merges] == list(range(256, 256 + len(merges))):
+        return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def piece_tokens(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes of every id of a sentence-piece model with byte fallback."""
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
@@ -85,35 +111,57 @@ def groups_text(ids_a: list[int], ids_b: list[int], groups: list[tuple[int, int]
     return ";".join(parts)
 
 
-class Aligner:
-    """Both tokenizers of one worker."""
+class Aligner(dict):
+    """Both tokenizers of one worker, with the alignment of every text segment it has met.
+
+    A segment is a word with the white space before it.  Both tokenizers end a token where white
+    space follows a word, so a text's alignment is that of its segments side by side; a piece model
+    that has tokens across such a place gets the whole text as one segment.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True  # a special token's string in a text is ordinary text
+        tokenizer = Tokenizer.from_str(byte_level)
+        tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
-
-    def tokens(self, text: str | None) -> tuple[list[int], list[int], list[int], list[int]]:
-        """Ids and ends of both sides; all empty unless both spell out a space and the text."""
-        if text:
-            whole = f" {text}"
-            ids_a, ids_b = self.a.encode(whole, add_special_tokens=False).ids, self.b.encode(text)
-            parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            if b"".join(parts_a) == b"".join(parts_b) == whole.encode():
-                return ids_a, ids_b, list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        return [], [], [], []
+        self.bytes_a, self.bytes_b = byte_level_tokens(tokenizer), piece_tokens(self.b)
+        self.encode_a = byte_level_encoder(byte_level, tokenizer, self.bytes_a)
+        self.older: dict = {}  # segments remembered before the present ones
+        self.separable = not any(ACROSS.search(p) for p in self.b.id_to_piece(list(range(self.b.vocab_size()))))
+
+    def pieces(self, segment: str) -> list[int]:
+        """The piece ids of a segment; the model puts a space before every text it encodes."""
+        return self.b.encode(segment[1:]) if segment[0] == " " else self.b.encode(segment)[1:]
+
+    def align(self, segment: str) -> tuple | None:
+        """(tokens, tokens, groups, links, groups as text, linked id pairs), or None if a
+        tokenizer changed the text."""
+        ids_a, ids_b = self.encode_a(segment), self.pieces(segment)
+        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
+        if not b"".join(parts_a) == b"".join(parts_b) == segment.encode():
+            return None
+        groups, left, right = linked(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
+        pairs = array("q", [ids_a[i] << 32 | ids_b[j] for i, j in zip(left, right)])
+        return len(ids_a), len(ids_b), len(groups), len(left), groups_text(ids_a, ids_b, groups), pairs.tobytes()
+
+    def __missing__(self, segment: str) -> tuple | None:
+        found = self.older.get(segment) or self.align(segment)
+        if len(segment) <= CACHED_LENGTH:
+            if len(self) >= CACHE_SIZE:
+                self.older = dict(self)
+                self.clear()
+            self[segment] = found
+        return found
 
     def document(self, text: str | None) -> tuple[tuple, np.ndarray, np.ndarray]:
         """The text's figures, its distinct linked id pairs and how often each is linked."""
-        ids_a, ids_b, ends_a, ends_b = self.tokens(text)
-        if not ids_a:
+        whole = f" {text}" if text else ""
+        parts = list(map(self.__getitem__, SEGMENT.findall(whole) if self.separable or not whole else [whole]))
+        if not parts or None in parts:
             return (0, 0, 0, 0, ""), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        groups, left, right = linked(ends_a, ends_b)
-        pairs = np.array(ids_a, np.int64)[left] << 32 | np.array(ids_b, np.int64)[right]
-        named = sha256(groups_text(ids_a, ids_b, groups).encode()).hexdigest()
-        return (len(ids_a), len(ids_b), len(groups), len(left), named), *np.unique(pairs, return_counts=True)
+        *counts, groups, pairs = zip(*parts)
+        named = sha256(";".join(groups).encode()).hexdigest()
+        return (*map(sum, counts), named), *np.unique(np.frombuffer(b"".join(pairs), np.int64), return_counts=True)
 
 
 DOCUMENT = "id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string, n_pairs: int"
