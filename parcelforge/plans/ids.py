@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from parcelforge.functions import sql_text as _q
 from parcelforge.functions.text import parse_prefixed_number
 from parcelforge.operators.ordered import max_before, number_rows
-from parcelforge.schemas import CROSSWALK
+from parcelforge.sources.crosswalks import current_crosswalk, write_entries
 from parcelforge.sources.versions import ConcurrentRunError, VersionLog
 
 # Account numbers are this prefix followed by a decimal number.
 ACCOUNT_PREFIX = "TRN"
 
-# Name of the crosswalk in the folder of each committed version.
-CROSSWALK_PART = "crosswalk"
-
 
 def first_import(import_history: DataFrame) -> DataFrame:
     """Rows of the earliest import file."""
@@ -98,10 +95,14 @@ def assign_stable_ids(ids: DataFrame, crosswalk: DataFrame, ranges: int | None =
     return old.unionByName(new)
 
 
+def issued_entries(assigned: DataFrame) -> DataFrame:
+    """The accounts just issued, as crosswalk entries."""
+    return assigned.where("is_new").select("county_record_id", "ce_account_number")
+
+
 def updated_crosswalk(crosswalk: DataFrame, assigned: DataFrame) -> DataFrame:
     """Every earlier entry, retired ids included, plus the accounts just issued."""
-    issued = assigned.where("is_new").select("county_record_id", "ce_account_number")
-    return crosswalk.select("county_record_id", "ce_account_number").unionByName(issued)
+    return crosswalk.select("county_record_id", "ce_account_number").unionByName(issued_entries(assigned))
 
 
 def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
@@ -126,26 +127,13 @@ def crosswalk_conflicts(import_history: DataFrame) -> DataFrame:
     return by_id.unionByName(by_account)
 
 
-
-def current_crosswalk(store: VersionLog, first_crosswalk: DataFrame) -> tuple[int, DataFrame]:
-    """(version, crosswalk) of the newest commit in `store`; (0, `first_crosswalk`) before any.
-
-    Import runs, `assign_and_publish` and the account stream can share one store: each commits the
-    whole crosswalk as `crosswalk` in its version folder, so no two of them issue one number.
-    """
-    latest = store.latest()
-    if latest is None:
-        return 0, first_crosswalk
-    return latest[0], store.spark.read.schema(CROSSWALK).parquet(f"{latest[1]}/{CROSSWALK_PART}")
-
-
 def assign_and_publish(ids: DataFrame, first_crosswalk: DataFrame, root: str,
                        ranges: int | None = None, attempts: int = 1) -> DataFrame:
-    """Assign accounts to `ids` and publish the updated crosswalk as the next version.
+    """Assign accounts to `ids` and publish those issued as the next crosswalk version.
 
     The run starts from the newest committed crosswalk below `root` (or from
-    `first_crosswalk` when there is none), stores its assignments, and commits the updated
-    crosswalk in one step.  A second writer that started from the same version cannot commit;
+    `first_crosswalk` when there is none), stores its assignments, and commits the accounts it
+    issued in one step; the first version also holds `first_crosswalk`.  A second writer that started from the same version cannot commit;
     it starts again from the new version up to `attempts` times in all, then fails.
     Returns the stored assignments.
     """
@@ -156,7 +144,7 @@ def assign_and_publish(ids: DataFrame, first_crosswalk: DataFrame, root: str,
         name, folder = log.new_run()
         assign_stable_ids(ids, crosswalk, ranges).write.parquet(f"{folder}/assigned")
         assigned = spark.read.parquet(f"{folder}/assigned")
-        updated_crosswalk(crosswalk, assigned).write.parquet(f"{folder}/{CROSSWALK_PART}")
+        write_entries(log, base, folder, issued_entries(assigned) if base else updated_crosswalk(crosswalk, assigned))
         try:
             log.commit(base, name)
             break

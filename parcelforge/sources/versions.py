@@ -53,15 +53,16 @@ class VersionLog:
             stream.close()
         return f"{self.root}/runs/{name}"
 
+    def holds(self, version: int, part: str) -> bool:
+        """Whether the folder of `version` has `part`."""
+        fs, p = self._path(f"{self.folder(version)}/{part}")
+        return fs.exists(p)
+
     def latest(self, part: str = "") -> tuple[int, str] | None:
         """(version, folder) of the newest committed version whose folder holds `part`, or None."""
         for version in reversed(self.versions()):
-            folder = self.folder(version)
-            if not part:
-                return version, folder
-            fs, p = self._path(f"{folder}/{part}")
-            if fs.exists(p):
-                return version, folder
+            if not part or self.holds(version, part):
+                return version, self.folder(version)
         return None
 
     def new_run(self) -> tuple[str, str]:

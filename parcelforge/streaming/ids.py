@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelforge import schemas
-from parcelforge.plans.ids import assign_and_publish, current_crosswalk
+from parcelforge.plans.ids import assign_and_publish
+from parcelforge.sources.crosswalks import current_crosswalk
 from parcelforge.sources.files import stream_parquet
 from parcelforge.sources.snapshots import snapshot_or_load
 from parcelforge.sources.versions import VersionLog
