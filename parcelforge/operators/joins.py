@@ -1,4 +1,4 @@
-"""Joins and column renames for refreshing one delimited file from another."""
+"""Joins on crowded keys, and joins and column renames for refreshing one file from another."""
 
 from __future__ import annotations
 
@@ -10,6 +10,32 @@ from pyspark.sql import functions as F
 from parcelforge.operators.dedupe import first_per_key
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], matches: str,
+                block: int = 10_000) -> DataFrame:
+    """Inner join on `keys` (never null) that deals the pairs of a crowded key over many tasks.
+
+    Both sides of a key are cut into blocks of about `block` rows, and every two blocks meet under a
+    join key of their own.  `matches` names an added column: the number of `right` rows of the key.
+    The other columns of the two sides must differ.
+    """
+    def sizes(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    def blocks(rows: str):
+        return F.ceil(F.col(rows) / block).cast("int")
+
+    common = sizes(left, "_left_rows").join(sizes(right, matches), list(keys))
+
+    def dealt(side: DataFrame, own: str, own_rows: str, other: str, other_rows: str) -> DataFrame:
+        place = F.pmod(F.xxhash64(*side.columns), blocks(own_rows)).cast("int")
+        return side.join(common, list(keys)).withColumn(own, place).withColumn(
+            other, F.explode(F.sequence(F.lit(0), blocks(other_rows) - 1)))
+
+    rows = dealt(left, "_left_block", "_left_rows", "_right_block", matches).drop("_left_rows")
+    others = dealt(right, "_right_block", matches, "_left_block", "_left_rows").drop("_left_rows", matches)
+    return rows.join(others, [*keys, "_left_block", "_right_block"]).drop("_left_block", "_right_block")
+
+
 def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str],
                        suffixes: tuple[str, str] = ("_left", "_right")) -> DataFrame:
     """Left join on `on`; non-key columns present on both sides get a suffix on each side."""

@@ -117,6 +117,9 @@ REFRESHED_IMPORT = _struct(
     ("parcel_id", L), *[(f.name, f.dataType) for f in IMPORT_FILE if f.name != "parcel_id"]
 )
 
+# The same with the date of the first file, which the file it is refreshed from lacks.
+DATED_IMPORT = _struct(("parcel_id", L), ("import_date", D), *[(c, S) for c in IMPORT_COLUMNS if c != "parcel_id"])
+
 CROSSWALK = _struct(("county_record_id", L), ("ce_account_number", S))
 
 TABLES = {

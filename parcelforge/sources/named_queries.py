@@ -22,7 +22,20 @@ def load_query(name: str, folder: str | None = None) -> str:
 
 def run_named_query(spark: SparkSession, name: str, tables: dict[str, DataFrame],
                     args: dict | None = None, folder: str | None = None) -> DataFrame:
-    """Register `tables` as temporary views and run the stored query `name` with `args`."""
-    for view, df in tables.items():
-        df.createOrReplaceTempView(view)
-    return spark.sql(load_query(name, folder), args=args or {})
+    """Run the stored query `name` with `args` over `tables`.
+
+    The tables are temporary views while Spark analyses the query; the caller's own views with the
+    same names are put back afterwards.
+    """
+    temporary = {t.name.lower() for t in spark.catalog.listTables() if t.isTemporary}
+    own = {view: spark.table(view) for view in tables if view.lower() in temporary}
+    try:
+        for view, df in tables.items():
+            df.createOrReplaceTempView(view)
+        return spark.sql(load_query(name, folder), args=args or {})
+    finally:
+        for view in tables:
+            if view in own:
+                own[view].createOrReplaceTempView(view)
+            else:
+                spark.catalog.dropTempView(view)

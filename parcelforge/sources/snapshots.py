@@ -16,10 +16,12 @@ from parcelforge.sources.versions import VersionLog
 
 def snapshot_or_load(spark: SparkSession, root: str, build: Callable[[], DataFrame],
                      schema: StructType, partition_by: Sequence[str] = (),
-                     refresh: bool = False, sort_by: Sequence[str] = ()) -> DataFrame:
+                     refresh: bool = False, sort_by: Sequence[str] = (),
+                     check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The newest snapshot below `root`, or a new one built by `build()` when there is none
     or `refresh` is set.  Each written file is sorted by `sort_by` (no extra shuffle).
-    Partition columns come back in the schema's column order."""
+    Partition columns come back in the schema's column order.  `check` gets the stored rows before
+    they become visible; if it raises, no snapshot is committed."""
     log = VersionLog(spark, root)
     latest = log.latest()
     if latest is None or refresh:
@@ -29,6 +31,8 @@ def snapshot_or_load(spark: SparkSession, root: str, build: Callable[[], DataFra
         if sort_by:
             rows = rows.sortWithinPartitions(*sort_by)
         rows.write.partitionBy(*partition_by).parquet(f"{folder}/data")
+        if check:
+            check(spark.read.schema(schema).parquet(f"{folder}/data"))
         log.commit(base, name)
         latest = log.latest()
     return spark.read.schema(schema).parquet(f"{latest[1]}/data").select(*schema.fieldNames())

@@ -16,13 +16,16 @@ class Tables:
 
     `layout` maps a table name to its path relative to `root`; the default is
     `<root>/<name>.parquet`.  Each table is read with its declared schema, so Parquet
-    column pruning and filter pushdown apply and no type is inferred.
+    column pruning and filter pushdown apply and no type is inferred.  `given` holds tables that
+    come from elsewhere, such as a snapshot of the address points.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet"):
+    def __init__(self, spark: SparkSession, root: str, layout: str = "{root}/{name}.parquet",
+                 given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.given = given or {}
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -33,6 +36,8 @@ class Tables:
         A declared column missing from the files would read as all nulls, so the files'
         column names are checked from a Parquet footer, once per path in this process.
         """
+        if name in self.given:
+            return self.given[name]
         declared = schemas.TABLES[name]
         path = self.path(name)
         if path not in _CHECKED_PATHS:
