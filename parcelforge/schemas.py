@@ -120,6 +120,10 @@ REFRESHED_IMPORT = _struct(
 # The same with the date of the first file, which the file it is refreshed from lacks.
 DATED_IMPORT = _struct(("parcel_id", L), ("import_date", D), *[(c, S) for c in IMPORT_COLUMNS if c != "parcel_id"])
 
+# Changes that bring an application from one import file to the next.
+SYNC = _struct(("county_record_id", L), ("action", S), ("old_account", S), ("new_account", S),
+               *[(f.name, f.dataType) for f in IMPORT_FILE if f.name not in ("county_record_id", "ce_account_number")])
+
 CROSSWALK = _struct(("county_record_id", L), ("ce_account_number", S))
 
 TABLES = {

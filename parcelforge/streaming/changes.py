@@ -12,7 +12,7 @@ parcels, so readers never open more than that many batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,13 +42,18 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 
 def run_change_stream(spark: SparkSession, track_mgr_path: str, state_dir: str,
-                      files_per_batch: int | None = None, available_now: bool = True):
+                      files_per_batch: int | None = None, available_now: bool = True,
+                      counted: Column | None = None):
     """Start (or restart from its checkpoint) the change-log stream below `state_dir`.
 
+    `counted` limits it to the changes for which it holds; a restart must use the same one.
+
     With `available_now` the stream processes what has arrived and stops; otherwise it runs
     until stopped, with a micro-batch every ten seconds.
     """
     source = stream_parquet(spark, track_mgr_path, schemas.TRACK_MGR, files_per_batch)
+    if counted is not None:
+        source = source.where(counted)
     out = f"{state_dir}/summaries"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -79,6 +84,27 @@ def change_stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
     return latest_summaries(rows).drop("batch_id")
 
 
+# Tables whose changes alter what a property import says about a parcel.
+IMPORT_TABLES = ("PARCEL", "OWNER", "PARCEL_TO_OWNER")
+
+
+def accounts_to_refresh(spark: SparkSession, track_mgr_path: str, import_file: DataFrame, import_date,
+                        state_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Accounts of an import file whose parcel or owners changed after its date.
+
+    The changes since `import_date` are followed as a stream below `state_dir`, with a state of their own
+    for each date; a later call continues from the last committed position.  `import_file` has
+    one line for each county record.
+    """
+    state = f"{state_dir}/since-{import_date}"
+    counted = F.col("table_name").isin(*IMPORT_TABLES) & (F.to_date("last_modified") > F.lit(import_date))
+    run_change_stream(spark, track_mgr_path, state, files_per_batch, counted=counted)
+    changed = change_stream_result(spark, state).groupBy("parcel_id").agg(
+        F.sum("changes").alias("changes"), F.min("first_change").alias("first_change"), F.max("last_change").alias("last_change"))
+    return import_file.join(changed, "parcel_id").select(
+        "county_record_id", "ce_account_number", "parcel_id", "changes", "first_change", "last_change")
+
+
 # SQL (DuckDB) stating what the stream's final result is. ---------------------------------
 
 PARCEL_CHANGE_STREAM_SQL = """
@@ -86,3 +112,12 @@ SELECT swis, parcel_id, count(*) AS changes, min(last_modified) AS first_change,
        max(last_modified) AS last_change, count(DISTINCT CAST(last_modified AS DATE)) AS change_days
 FROM (SELECT DISTINCT ON (change_id) * FROM track_mgr) GROUP BY swis, parcel_id
 """
+
+ACCOUNTS_TO_REFRESH_SQL = f"""
+WITH f AS (SELECT * FROM import_history WHERE import_date = (SELECT max(import_date) FROM import_history)
+           QUALIFY row_number() OVER (PARTITION BY county_record_id ORDER BY seq DESC) = 1),
+c AS (SELECT DISTINCT ON (change_id) * FROM track_mgr WHERE table_name IN {IMPORT_TABLES})
+SELECT f.county_record_id, f.ce_account_number, f.parcel_id, count(*) AS changes,
+       min(c.last_modified) AS first_change, max(c.last_modified) AS last_change
+FROM f JOIN c ON c.parcel_id = f.parcel_id AND CAST(c.last_modified AS DATE) > f.import_date GROUP BY ALL
+"""
