@@ -10,11 +10,13 @@ some must agree, and a join on equal blocks finds every such pair (the pigeonhol
    key, so exact copies travel and count once.
 2. A set stays a candidate if as many of its blocks are shared as any similar partner would
    share.  Text that only quotes a common passage drops out here, however many documents quote it.
-3. Candidates that share one of their rarer blocks form families.  Inside a family sets are compared exactly, in
-   squares of bounded size, and each square returns a spanning forest, not all pairs.
+3. Candidates that share one of their rarer blocks form families.  Sets are compared exactly, in groups of
+   bounded size that return a spanning forest.  A family's parts are first compared each for itself, with
+   a few texts that take part in all of them; real near copies are one group then.  Only texts
+   that are still outside a family's largest group are compared with all the others.
 
-Nothing is sampled or capped.  The work inside a family grows with the square of its number of
-distinct texts, spread over as many tasks as it has squares.
+Nothing is sampled or capped: two similar sets share a block, so they are in one family, and unless both
+are in its largest group already they meet in the second comparison.
 """
 
 from __future__ import annotations
@@ -24,15 +26,16 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelforge.llm.components import components
 from parcelforge.llm.frames import add_fields, read_table, stored, text_bytes
+from parcelforge.operators.components import connected
 
 WORDS = 5
 # Similar means 4 * intersection >= 3 * union: a Jaccard similarity of 0.75 or more.
-SQUARE = 600  # sets on each side of a comparison square
+PART = 300  # sets of a family that are compared in one group, with as many others at most
+SHARED = 20  # about so many sets of a large family take part in all its groups
 CACHE_WORDS = 300_000
 
 
@@ -209,10 +212,35 @@ def forest(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return edges
 
 
+def dealt(parts: str) -> Column:
+    """The part of its family that a text is dealt to, of as many as the column `parts` says."""
+    return F.pmod(F.xxhash64("key"), F.col(parts)).cast("int")
+
+
+def compared(docs: DataFrame, text_col: str, seats: DataFrame) -> DataFrame:
+    """Edges (`a`, `b`) that join the similar sets in each group (`family`, `low`, `high`) of `seats`."""
+    @F.arrow_udf("binary")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py()).tobytes() for t in texts], pa.binary())
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        # A repeated row may have brought in the same text again.
+        sets = {key: found for key, found in zip(group["key"], (np.frombuffer(h, np.uint64) for h in group["hashes"]))
+                if set_key(found) == key}
+        keys = sorted(sets)
+        edges = forest([sets[k] for k in keys])
+        return pd.DataFrame({"a": [keys[i] for i, _ in edges], "b": [keys[j] for _, j in edges]}, dtype="int64")
+
+    places = seats.groupBy("source", "key").agg(F.collect_set(F.struct("family", "low", "high")).alias("seats"))
+    texts = docs.join(places, "source").select("key", "seats", hashes(text_bytes(text_col)).alias("hashes"))
+    return texts.select("key", "hashes", F.inline("seats")).groupBy("family", "low", "high").applyInPandas(
+        compare, "a bigint, b bigint")
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
     """Edges (`a`, `b`) between keys of different sets that join all similar ones.
 
-    `sets` has one row for each set: `key` and the `row_id` of a document in `docs` that holds it.
+    `sets` has one row for each set: `key` and the `source` of a document in `docs` that holds it.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -231,34 +259,29 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
     often = found.groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
     found = stored(found.join(often, "mark").withColumn(
         "place", F.row_number().over(common_first)).where("place >= needed AND n > 1").select("mark", "key"), "rare-blocks")
-    leaders = found.groupBy("mark").agg(F.min("key").alias("leader"))
-    links = found.join(leaders, "mark").where("key != leader").select(
-        F.col("leader").alias("a"), F.col("key").alias("b")).distinct()
-    families = components(links).select(F.col("node").alias("key"), F.col("label").alias("family"))
-
-    side = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / (SQUARE / 2)).cast("int").alias("parts"))
-    members = stored(families.join(side, "family").join(sets, "key"), "family-members")
-
-    @F.arrow_udf("binary")
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t.as_py()).tobytes() for t in texts], pa.binary())
-
-    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    squares = (docs.join(members, "row_id").select("family", "parts", "key", hashes(text_bytes(text_col)).alias("hashes"))
-               .select("*", own.alias("own"), other.alias("other"))
-               .select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                       "key", "hashes"))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        # A repeated id may also have brought in other texts, or the same one again.
-        sets = {key: found for key, found in zip(group["key"], (np.frombuffer(h, np.uint64) for h in group["hashes"]))
-                if set_key(found) == key}
-        keys = sorted(sets)
-        edges = forest([sets[k] for k in keys])
-        return pd.DataFrame({"a": [keys[i] for i, _ in edges], "b": [keys[j] for _, j in edges]}, dtype="int64")
-
-    return squares.groupBy("family", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    families = connected(found.select(F.col("key").alias("node"), F.col("mark").alias("key"))).select(
+        F.col("node").alias("key"), F.col("label").alias("family"))
+    side = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    members = stored(families.join(side, "family").join(sets, "key").withColumn("part", dealt("parts")), "family-members")
+
+    # First every part for itself.  A few texts of a family take part everywhere and tie its parts together.
+    everywhere = F.pmod(F.xxhash64("key", F.lit("everywhere")), F.col("parts") * (PART // SHARED)) == 0
+    seats = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    first = stored(compared(docs, text_col, members.withColumn("low", F.explode(seats)).withColumn("high", F.lit(0))), "links")
+
+    # Then, in families of several parts, the texts outside the largest group against all others.
+    groups = connected(first.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key")))
+    apart = members.where("parts > 1").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "label", F.coalesce("label", "key"))
+    largest = apart.groupBy("family", "label").count().groupBy("family").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"), F.sum("count").alias("texts"), F.max("count").alias("most"))
+    outside = largest.where("most < texts").select(
+        "family", "largest", F.ceil((F.col("texts") - F.col("most")) / PART).cast("int").alias("outer_parts"))
+    apart = stored(apart.join(outside, "family"), "texts-apart")
+    rows = apart.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("outer_parts") - 1))).withColumn("high", F.col("part"))
+    outer = apart.where("label != largest").withColumn("low", dealt("outer_parts")).withColumn(
+        "high", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return first.unionByName(compared(docs, text_col, rows.unionByName(outer)))
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -269,6 +292,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated ids keep a row each.  Rows with a null id take part and get the others' smallest id.
     """
     docs = df.select(F.col(f"`{id_col}`").alias("row_id"), F.col(f"`{text_col}`").alias("text"))
+    # Tells rows apart that share an id or have none; rows without an id come last.
+    docs = docs.withColumn("source", F.struct(F.col("row_id").isNull().alias("no_id"), "row_id", F.xxhash64("text").alias("text")))
 
     @F.arrow_udf("struct<n_shingles: bigint, key: bigint>")
     def described(texts: pa.Array) -> pa.Array:
@@ -277,8 +302,10 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             [pa.array([r[k] for r in rows], pa.int64()) for k in range(2)], names=["n_shingles", "key"])
 
     keys = stored(add_fields(docs, described(text_bytes()), ["n_shingles", "key"]).drop("text"), "shingle-sets")
-    sets = keys.where("n_shingles > 0").groupBy("key").agg(F.min("row_id").alias("row_id"))
-    labels = components(similar_sets(docs, sets.where("row_id IS NOT NULL"), "text"))
+    sets = keys.where("n_shingles > 0").groupBy("key").agg(
+        F.min("row_id").alias("row_id"), F.min("source").alias("source"))
+    edges = similar_sets(docs, sets.select("key", "source"), "text")
+    labels = connected(edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key")))
     groups = sets.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "label", F.coalesce("label", "key"))
     lowest = groups.groupBy("label").agg(F.min("row_id").alias("component_id"))
