@@ -51,12 +51,12 @@ class ByteNetwork:
             then = [none + np.zeros((256, 256, 1), np.float32), three[2][:, None] + np.zeros((1, 256, 1), np.float32),
                     four[2][:, None] + four[3][None]]
             self._pairs = [np.concatenate(p, 2).reshape(65536, -1).astype(np.float32) for p in (first, then)]
-        flat = np.concatenate([rows.ravel(), np.full(WIDEST, 32, np.uint8)]).astype(np.int32)
-        codes = flat[:-1] * 256 + flat[1:]
-        n = rows.size
-        found = self._pairs[0].take(codes[:n], 0)
-        found += self._pairs[1].take(codes[2:n + 2], 0)
-        return found.reshape(len(rows), WINDOW, -1)
+        # Every row ends in spaces of its own, so that no filter reaches into the next text.
+        padded = np.concatenate([rows, np.full((len(rows), WIDEST), 32, np.uint8)], 1).astype(np.int32)
+        codes = padded[:, :-1] * 256 + padded[:, 1:]
+        found = self._pairs[0].take(codes[:, :WINDOW], 0)
+        found += self._pairs[1].take(codes[:, 2:WINDOW + 2], 0)
+        return found
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         scores = np.maximum(self.responses(rows).max(1), 0) @ self.dense + self.bias

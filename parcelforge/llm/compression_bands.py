@@ -25,7 +25,7 @@ from parcelforge.llm.frames import add_fields, read_table, text_bytes
 BANDS = ((0, 0.0, 4.0), (256, 1.1, 3.0), (1024, 1.4, 3.5), (4096, 1.45, 4.0), (32768, 1.5, 5.0))
 
 CHUNK_BYTES = 4096
-# A document is rejected when more than this share of its whole chunks lies outside their band.
+# A document is rejected when more than this share of its chunks lies outside their band.
 BAD_CHUNK_SHARE = 0.3
 LEVEL = 3
 
@@ -69,13 +69,19 @@ def outside_band(size: int, packed: int, bands=BANDS) -> bool:
     return not low <= size / packed <= high
 
 
+def chunk_starts(size: int) -> list[int]:
+    """Where the chunks of a text of `size` bytes begin; the last one ends with the text."""
+    starts = list(range(0, size - CHUNK_BYTES + 1, CHUNK_BYTES))
+    return starts + [size - CHUNK_BYTES] if starts and size % CHUNK_BYTES else starts
+
+
 def measure(text: bytes | None, compressor, bands=BANDS) -> tuple:
     """All `FIELDS` of one text."""
     text = text or b""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     packed = len(compressor.compress(text))
-    starts = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    starts = chunk_starts(len(text))
     bad = sum(outside_band(CHUNK_BYTES, len(compressor.compress(text[i:i + CHUNK_BYTES])), bands)
               for i in starts)
     in_band = not outside_band(len(text), packed, bands) and bad <= BAD_CHUNK_SHARE * len(starts)
