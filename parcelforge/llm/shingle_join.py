@@ -151,7 +151,8 @@ def pack(batches, buckets: int):
 
 
 def shared(batches):
-    """Signatures found in at least two different sets of this partition's hash ranges."""
+    """Signatures found in at least two different sets of this partition's hash ranges, with their
+    number of sets."""
     marks, keys, needs = [], [], []
     for batch in batches:
         for row in batch.to_pylist():
@@ -173,12 +174,14 @@ def shared(batches):
     fresh = np.append(True, (m[1:] != m[:-1]) | (k[1:] != k[:-1]))
     some, m = some[fresh], m[fresh]
     _, place, sizes = np.unique(m, return_inverse=True, return_counts=True)
-    some = some[sizes[place] > 1]
+    several = sizes[place] > 1
+    some, holders = some[several], sizes[place][several]
     for i in range(0, len(some), 100_000):
         part = some[i:i + 100_000]
         yield pa.RecordBatch.from_arrays(
             [pa.array(marks[part]), pa.array(keys[part]), pa.array(needs[part] >> 24),
-             pa.array(needs[part] % 2 ** 24)], names=["mark", "key", "band", "needed"])
+             pa.array(needs[part] % 2 ** 24), pa.array(holders[i:i + 100_000])],
+            names=["mark", "key", "band", "needed", "n"])
 
 
 def forest(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -247,18 +250,16 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
     packed = docs.select(text_bytes(text_col).alias("text")).mapInArrow(
         lambda batches: pack(batches, buckets),
         "bucket int, marks binary, owner binary, keys binary, needs binary")
-    found = stored(packed.repartition(buckets, "bucket").mapInArrow(
-        shared, "mark bigint, key bigint, band bigint, needed bigint"), "shared-blocks")
-    able = found.groupBy("key", "band").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed")) \
-        .where("n >= needed").select("key", "band")
-    found = found.join(able, ["key", "band"], "left_semi")
+    found = packed.repartition(buckets, "bucket").mapInArrow(
+        shared, "mark bigint, key bigint, band bigint, needed bigint, n bigint")
     # Similar sets share `needed` signatures or more.  Without its `needed - 1` most frequent ones a set
     # still keeps the rarest that it shares with any partner, while common passages no longer tie
     # unrelated texts together.  The rows ordered here are those of one text.
-    common_first = Window.partitionBy("key", "band").orderBy(F.desc("n"), "mark")
-    often = found.groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
-    found = stored(found.join(often, "mark").withColumn(
-        "place", F.row_number().over(common_first)).where("place >= needed AND n > 1").select("mark", "key"), "rare-blocks")
+    own = Window.partitionBy("key", "band")
+    found = stored(found.select(
+        "mark", "key", "needed", F.count(F.lit(1)).over(own).alias("held"),
+        F.row_number().over(own.orderBy(F.desc("n"), "mark")).alias("place"))
+        .where("held >= needed AND place >= needed").select("mark", "key"), "rare-blocks")
     families = connected(found.select(F.col("key").alias("node"), F.col("mark").alias("key"))).select(
         F.col("node").alias("key"), F.col("label").alias("family"))
     side = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
