@@ -11,9 +11,9 @@ some must agree, and a join on equal blocks finds every such pair (the pigeonhol
 2. A set stays a candidate if as many of its blocks are shared as any similar partner would
    share.  Text that only quotes a common passage drops out here, however many documents quote it.
 3. Candidates that share one of their rarer blocks form families.  Sets are compared exactly, in groups of
-   bounded size that return a spanning forest.  A family's parts are first compared each for itself, with
-   a few texts that take part in all of them; real near copies are one group then.  Only texts
-   that are still outside a family's largest group are compared with all the others.
+   bounded size that return a spanning forest.  A large family's texts first meet in a fixed
+   number of groups each, most of them with texts that share a block; real near copies are one group
+   then.  Only texts that are still outside a family's largest group are compared with all the others.
 
 Nothing is sampled or capped: two similar sets share a block, so they are in one family, and unless both
 are in its largest group already they meet in the second comparison.
@@ -35,7 +35,7 @@ from parcelforge.operators.components import connected
 WORDS = 5
 # Similar means 4 * intersection >= 3 * union: a Jaccard similarity of 0.75 or more.
 PART = 300  # sets of a family that are compared in one group, with as many others at most
-SHARED = 20  # about so many sets of a large family take part in all its groups
+ORDERS = 4  # further groups that each set of a large family takes part in
 CACHE_WORDS = 300_000
 
 
@@ -265,10 +265,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
     side = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = stored(families.join(side, "family").join(sets, "key").withColumn("part", dealt("parts")), "family-members")
 
-    # First every part for itself.  A few texts of a family take part everywhere and tie its parts together.
-    everywhere = F.pmod(F.xxhash64("key", F.lit("everywhere")), F.col("parts") * (PART // SHARED)) == 0
-    seats = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    first = stored(compared(docs, text_col, members.withColumn("low", F.explode(seats)).withColumn("high", F.lit(0))), "links")
+    # First every part for itself.  In large families texts also meet where they share a block: each joins
+    # a few groups, named by the first of its blocks in as many random orders.
+    large = members.where("parts > 1").select("source", "key")
+    orders = F.explode(F.array(*[F.struct(F.lit(-1 - k).alias("high"), F.col(f"first{k}").alias("family")) for k in range(ORDERS)]))
+    meetings = found.join(large, "key").groupBy("source", "key").agg(
+        *[F.min(F.xxhash64("mark", F.lit(k))).alias(f"first{k}") for k in range(ORDERS)]).select(
+        "source", "key", orders.alias("seat")).select("source", "key", "seat.*")
+    sizes = meetings.groupBy("high", "family").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
+    meetings = meetings.join(sizes, ["high", "family"]).withColumn("low", dealt("parts"))
+    seats = ["source", "key", "family", "low", "high"]
+    first = stored(compared(docs, text_col, members.withColumn("low", F.col("part")).withColumn("high", F.lit(0)).select(seats)
+                            .unionByName(meetings.select(seats))), "links")
 
     # Then, in families of several parts, the texts outside the largest group against all others.
     groups = connected(first.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key")))

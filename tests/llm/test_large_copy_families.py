@@ -55,7 +55,6 @@ def _smallest_reachable(rows):
 @pytest.mark.parametrize("part", [16, 300])
 def test_no_link_is_lost_in_a_large_family(spark, monkeypatch, part):
     monkeypatch.setattr(shingle_join, "PART", part)
-    monkeypatch.setattr(shingle_join, "SHARED", 4)
     rows = _texts()
     found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == _smallest_reachable(rows)

@@ -48,7 +48,6 @@ def test_components_equal_brute_force(spark):
 
 def test_large_families_are_compared_in_squares(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "PART", 8)
-    monkeypatch.setattr(shingle_join, "SHARED", 2)
     base = " ".join(rng.choices(WORDS, k=200))
     texts = [base] + [edited(base, 0.01) for _ in range(40)]
     found = shingle_join.near_duplicates(table(spark, texts)).collect()
