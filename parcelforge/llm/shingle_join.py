@@ -13,10 +13,14 @@ some must agree, and a join on equal blocks finds every such pair (the pigeonhol
 3. Candidates that share one of their rarer blocks form families.  Sets are compared exactly, in groups of
    bounded size that return a spanning forest.  A large family's texts first meet in a fixed
    number of groups each, most of them with texts that share a block; real near copies are one group
-   then.  Only texts that are still outside a family's largest group are compared with all the others.
-
-Nothing is sampled or capped: two similar sets share a block, so they are in one family, and unless both
-are in its largest group already they meet in the second comparison.
+   then.
+4. Texts of large families that are still in several groups are searched once more, now by single shingles:
+   one stays a candidate if texts of other groups hold three quarters of its set.  Those that share one
+   of their rarer shingles form new families, in which the texts outside the largest group are compared
+   with all the others.
+
+Nothing is sampled or capped: two similar sets share a block, so they are in one family, and unless they
+are in one group already they share a rarer shingle and meet in the second comparison.
 """
 
 from __future__ import annotations
@@ -112,23 +116,33 @@ def blocks(found: np.ndarray, bounds: list[int]):
         yield band, marks, needed
 
 
+def single_shingles(found: np.ndarray):
+    """Yield one band with every shingle as a signature; any similar set has three quarters of them."""
+    if len(found) >= 3:
+        yield 0, found, -(-3 * len(found) // 4)
+
+
 def pack(batches, buckets: int):
-    """Signatures of all texts of a partition, packed by hash range; equal sets go out once."""
+    """Signatures of all texts of a partition, packed by hash range; equal sets go out once.
+
+    Signatures are blocks.  Where the texts come with the group each is in, they are single shingles.
+    """
     seen: set[int] = set()
     for batch in batches:
-        texts = batch.column(0)
+        texts, labels = batch.column(0), batch.column(1).to_pylist() if batch.num_columns > 1 else None
         for start in range(0, len(texts), 500):
-            marks, keys, needs = [], [], []
-            for text in texts[start:start + 500]:
+            marks, keys, needs, groups = [], [], [], []
+            for at, text in enumerate(texts[start:start + 500], start):
                 found = shingles(text.as_py())
                 key = set_key(found)
                 if len(found) < 3 or key in seen:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(key)
-                for band, own, needed in blocks(found, size_bands(len(found))):
+                for band, own, needed in single_shingles(found) if labels else blocks(found, size_bands(len(found))):
                     marks.append(own)
                     keys.append(key)
+                    groups.append(labels[at] if labels else key)
                     needs.append(band * 2 ** 24 + needed)
             if not marks:
                 continue
@@ -138,31 +152,32 @@ def pack(batches, buckets: int):
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             flat, owner = flat[order], owner[order]
-            keys, needs = np.array(keys, np.int64), np.array(needs, np.int64)
+            keys, needs, groups = (np.array(c, np.int64) for c in (keys, needs, groups))
             rows = []
             for b in np.flatnonzero(np.diff(cuts)):
                 part = slice(cuts[b], cuts[b + 1])
                 used, local = np.unique(owner[part], return_inverse=True)
                 rows.append((int(b), flat[part].tobytes(), local.astype(np.uint16).tobytes(),
-                             keys[used].tobytes(), needs[used].tobytes()))
+                             keys[used].tobytes(), needs[used].tobytes(), groups[used].tobytes() if labels else b""))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                names=["bucket", "marks", "owner", "keys", "needs"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 5)],
+                names=["bucket", "marks", "owner", "keys", "needs", "groups"])
 
 
 def shared(batches):
-    """Signatures found in at least two different sets of this partition's hash ranges, with their
-    number of sets."""
-    marks, keys, needs = [], [], []
+    """Signatures found in sets of at least two groups in this partition's hash ranges, with their number
+    of sets.  Without groups each set is one of its own."""
+    marks, keys, needs, groups = [], [], [], []
     for batch in batches:
         for row in batch.to_pylist():
             owner = np.frombuffer(row["owner"], np.uint16)
             marks.append(np.frombuffer(row["marks"], np.uint64).view(np.int64))
             keys.append(np.frombuffer(row["keys"], np.int64)[owner])
             needs.append(np.frombuffer(row["needs"], np.int64)[owner])
+            groups.append(np.frombuffer(row["groups"], np.int64)[owner] if row["groups"] else keys[-1])
     if not marks:
         return
-    marks, keys, needs = map(np.concatenate, (marks, keys, needs))
+    marks, keys, needs, groups = map(np.concatenate, (marks, keys, needs, groups))
     ordered = np.sort(marks)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     if not len(twice):
@@ -171,11 +186,12 @@ def shared(batches):
     some = np.flatnonzero(twice[at] == marks)
     some = some[np.lexsort((keys[some], marks[some]))]
     m, k = marks[some], keys[some]
-    fresh = np.append(True, (m[1:] != m[:-1]) | (k[1:] != k[:-1]))
-    some, m = some[fresh], m[fresh]
-    _, place, sizes = np.unique(m, return_inverse=True, return_counts=True)
-    several = sizes[place] > 1
-    some, holders = some[several], sizes[place][several]
+    some = some[np.append(True, (m[1:] != m[:-1]) | (k[1:] != k[:-1]))]
+    m, g = marks[some], groups[some]
+    first = np.flatnonzero(np.append(True, m[1:] != m[:-1]))
+    sizes = np.diff(np.append(first, len(m)))
+    several = np.repeat(np.minimum.reduceat(g, first) < np.maximum.reduceat(g, first), sizes)
+    some, holders = some[several], np.repeat(sizes, sizes)[several]
     for i in range(0, len(some), 100_000):
         part = some[i:i + 100_000]
         yield pa.RecordBatch.from_arrays(
@@ -240,28 +256,39 @@ def compared(docs: DataFrame, text_col: str, seats: DataFrame) -> DataFrame:
         compare, "a bigint, b bigint")
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
-    """Edges (`a`, `b`) between keys of different sets that join all similar ones.
+def rare_signatures(texts: DataFrame, purpose: str) -> DataFrame:
+    """(`mark`, `key`): the rarer signatures of the sets that may have a similar partner in another group.
 
-    `sets` has one row for each set: `key` and the `source` of a document in `docs` that holds it.
+    `texts` has the text as bytes and, for a search by single shingles, the group it is in.
     """
-    spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.select(text_bytes(text_col).alias("text")).mapInArrow(
-        lambda batches: pack(batches, buckets),
-        "bucket int, marks binary, owner binary, keys binary, needs binary")
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = texts.mapInArrow(lambda batches: pack(batches, buckets),
+                              "bucket int, marks binary, owner binary, keys binary, needs binary, groups binary")
     found = packed.repartition(buckets, "bucket").mapInArrow(
         shared, "mark bigint, key bigint, band bigint, needed bigint, n bigint")
     # Similar sets share `needed` signatures or more.  Without its `needed - 1` most frequent ones a set
     # still keeps the rarest that it shares with any partner, while common passages no longer tie
     # unrelated texts together.  The rows ordered here are those of one text.
     own = Window.partitionBy("key", "band")
-    found = stored(found.select(
+    return stored(found.select(
         "mark", "key", "needed", F.count(F.lit(1)).over(own).alias("held"),
         F.row_number().over(own.orderBy(F.desc("n"), "mark")).alias("place"))
-        .where("held >= needed AND place >= needed").select("mark", "key"), "rare-blocks")
-    families = connected(found.select(F.col("key").alias("node"), F.col("mark").alias("key"))).select(
+        .where("held >= needed AND place >= needed").select("mark", "key"), purpose)
+
+
+def families_of(found: DataFrame) -> DataFrame:
+    """(`key`, `family`) of the sets that are tied by the signatures in `found`."""
+    return connected(found.select(F.col("key").alias("node"), F.col("mark").alias("key"))).select(
         F.col("node").alias("key"), F.col("label").alias("family"))
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
+    """Edges (`a`, `b`) between keys of different sets that join all similar ones.
+
+    `sets` has one row for each set: `key` and the `source` of a document in `docs` that holds it.
+    """
+    found = rare_signatures(docs.select(text_bytes(text_col).alias("text")), "rare-blocks")
+    families = families_of(found)
     side = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))
     members = stored(families.join(side, "family").join(sets, "key").withColumn("part", dealt("parts")), "family-members")
 
@@ -278,16 +305,23 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str) -> DataFrame:
     first = stored(compared(docs, text_col, members.withColumn("low", F.col("part")).withColumn("high", F.lit(0)).select(seats)
                             .unionByName(meetings.select(seats))), "links")
 
-    # Then, in families of several parts, the texts outside the largest group against all others.
+    # Then the texts of large families that are still in several groups, in families by single shingles.
     groups = connected(first.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key")))
-    apart = members.where("parts > 1").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "label", F.coalesce("label", "key"))
+    apart = members.where("parts > 1").join(groups.withColumnRenamed("node", "key"), "key", "left").select(
+        "key", "source", "family", F.coalesce("label", "key").alias("label"))
+    several = apart.groupBy("family").agg((F.min("label") < F.max("label")).alias("several")).where("several")
+    apart = stored(apart.join(several, "family", "left_semi").drop("family"), "texts-apart")
+    if apart.isEmpty():
+        return first
+    texts = docs.join(apart.select("source", "label"), "source").select(text_bytes(text_col).alias("text"), "label")
+    apart = apart.join(families_of(rare_signatures(texts, "rare-shingles")), "key")
     largest = apart.groupBy("family", "label").count().groupBy("family").agg(
         F.max_by("label", F.struct("count", "label")).alias("largest"), F.sum("count").alias("texts"), F.max("count").alias("most"))
     outside = largest.where("most < texts").select(
-        "family", "largest", F.ceil((F.col("texts") - F.col("most")) / PART).cast("int").alias("outer_parts"))
-    apart = stored(apart.join(outside, "family"), "texts-apart")
-    rows = apart.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("outer_parts") - 1))).withColumn("high", F.col("part"))
+        "family", "largest", F.ceil(F.col("texts") / PART).cast("int").alias("parts"),
+        F.ceil((F.col("texts") - F.col("most")) / PART).cast("int").alias("outer_parts"))
+    apart = stored(apart.join(outside, "family"), "second-families")
+    rows = apart.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("outer_parts") - 1))).withColumn("high", dealt("parts"))
     outer = apart.where("label != largest").withColumn("low", dealt("outer_parts")).withColumn(
         "high", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return first.unionByName(compared(docs, text_col, rows.unionByName(outer)))
