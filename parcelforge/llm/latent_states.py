@@ -6,7 +6,7 @@ count.  The latent states therefore see a vocabulary of bounded size, while ever
 probability of its own.
 
 Baum-Welch starts from a seeded guess.  In each pass tasks run the scaled forward and backward
-recursions over their texts, many texts side by side, and return expected counts; these are summed
+recursions over whole texts, many of them side by side, and return expected counts; these are summed
 by symbol with an ordinary aggregation, so what reaches Spark's driver is one row for each symbol, however
 large the corpus.  The forward recursion then gives each text's exact log-likelihood.
 
@@ -30,7 +30,6 @@ SYMBOLS = 30_000  # frequent words with a symbol of their own; all symbols fit i
 CLASSES = 64
 END = b""  # the token after the last word; no word is empty
 CHUNK = 256  # tokens of a text that the recursions take in one go
-SLAB = 400_000  # tokens held while training
 
 
 def word_class(word: bytes) -> int:
@@ -92,22 +91,36 @@ class Model:
             state = np.where((t + 1 < filled)[:, None], new @ self.move, new)
         return total, state, states, scales
 
-    def expected(self, steps: np.ndarray, filled: np.ndarray, begins: np.ndarray):
-        """Expected start, transition and emission counts of the columns of `steps`."""
-        first = np.where(begins[:, None], self.start, np.float32(1 / STATES))
-        _, _, states, scales = self.forward(steps, filled, first, keep=True)
-        start, move = np.zeros(STATES), np.zeros((STATES, STATES))
-        shares = np.zeros((len(steps), steps.shape[1], STATES), np.float32)
-        back = np.ones((steps.shape[1], STATES), np.float32)
-        for t in range(len(steps) - 1, -1, -1):
-            shares[t] = states[t] * back * (t < filled)[:, None]
-            if t:
+    def expected(self, texts: list[np.ndarray]):
+        """Expected start, transition and emission counts of whole `texts`, the longest first.
+
+        The forward recursion keeps one state for each chunk of a text.  The backward one comes from the end
+        and repeats the forward steps of the chunk that it is in, so memory does not grow with every token.
+        """
+        chunks = [columns([t[at:at + CHUNK] for t in texts if len(t) > at]) for at in range(0, len(texts[0]), CHUNK)]
+
+        def first(c: int) -> np.ndarray:
+            return before[c] @ self.move if c else before[c]
+
+        before = [np.repeat(self.start[None], len(texts), 0)]  # last states of the chunk before
+        for c, (_, following) in enumerate(chunks[1:]):
+            before.append(self.forward(*chunks[c], first(c))[1][:len(following)])
+        emit, move, back = np.zeros(self.emit.shape), np.zeros((STATES, STATES)), np.ones((0, STATES), np.float32)
+        for c in range(len(chunks) - 1, -1, -1):
+            steps, filled = chunks[c]
+            states, scales = self.forward(steps, filled, first(c), keep=True)[2:]
+            back = np.concatenate([back, np.ones((len(filled) - len(back), STATES), back.dtype)])
+            shares = np.zeros((*steps.shape, STATES), back.dtype)
+            for t in range(len(steps) - 1, -1, -1):
                 on = (t < filled)[:, None]
-                seen = self.emit.take(steps[t], 0) * back / scales[t][:, None]
-                move += (states[t - 1] * on).T @ np.where(on, seen, 0) * self.move
-                back = np.where(on, seen @ self.move.T, np.float32(1))
-        start += shares[0][begins].sum(0)
-        return start, move, shares
+                shares[t] = states[t] * back * on
+                if t or c:
+                    seen = np.where(on, self.emit.take(steps[t], 0) * back / scales[t][:, None], 0)
+                    move += (states[t - 1] if t else before[c]).T @ seen * self.move
+                    back = np.where(on, seen @ self.move.T, back.dtype.type(1))
+            for k in range(STATES):
+                emit[:, k] += np.bincount(steps.ravel(), shares[:, :, k].ravel(), len(emit))
+        return shares[0].sum(0), move, emit
 
 
 def columns(texts: list[np.ndarray]):
@@ -123,26 +136,10 @@ def expected_counts(batches, model: Model):
     """(symbol, counts by state) summed over a partition; rows -1 and on hold starts and moves."""
     emit, start, move = np.zeros(model.emit.shape), np.zeros(STATES), np.zeros((STATES, STATES))
     for batch in batches:
-        pieces: list[np.ndarray] = []
-        begins: list[bool] = []
-        held = 0
-        for i, row in enumerate(batch.column(0)):
-            text = np.frombuffer(row.as_py(), np.uint16)
-            for at in range(0, len(text), CHUNK):
-                pieces.append(text[at:at + CHUNK])
-                begins.append(at == 0)
-                held += len(pieces[-1])
-            if held > SLAB or i == batch.num_rows - 1:
-                order = np.argsort([len(p) for p in pieces], kind="stable")
-                for part in np.array_split(order, len(order) // 1024 + 1):
-                    if len(part):
-                        steps, filled = columns([pieces[k] for k in part])
-                        s, m, shares = model.expected(steps, filled, np.array([begins[k] for k in part]))
-                        start += s
-                        move += m
-                        for k in range(STATES):
-                            emit[:, k] += np.bincount(steps.ravel(), shares[:, :, k].ravel(), len(emit))
-                pieces, begins, held = [], [], 0
+        texts = sorted((np.frombuffer(row.as_py(), np.uint16) for row in batch.column(0)), key=len, reverse=True)
+        for at in range(0, len(texts), 1024):
+            for total, more in zip((start, move, emit), model.expected(texts[at:at + 1024])):
+                total += more
     used = np.flatnonzero(emit.sum(1))
     rows = np.concatenate([emit[used], start[None], move])
     names = np.concatenate([used, -1 - np.arange(STATES + 1)])
@@ -191,8 +188,17 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
     totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, distinct = totals[0] or 0, totals[1]
 
-    # The most frequent words have symbols; the table is bounded by SYMBOLS and can be broadcast.
-    top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS).toArrow()
+    # The most frequent words have symbols: all above a count that at most SYMBOLS words reach.
+    step = F.floor(F.log2("n") * 16)
+    reached, least = 0, None
+    for r in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("v"), F.min("n").alias("n")).collect(),
+                    key=lambda r: -r["step"]):
+        reached += r["v"]
+        if reached > SYMBOLS:
+            break
+        least = r["n"]
+    frequent = F.col("n") >= least if least else F.lit(False)
+    top = counts.where(frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words = {w: k for k, w in enumerate(top.column("word").to_pylist())}
     known = np.array(top.column("n").to_pylist(), np.int64)
     words.setdefault(END, len(words))
@@ -203,9 +209,7 @@ def score_texts(df: DataFrame, learn_col: str, text_col: str = "text", passes: i
     def classes(rare: pa.Array) -> pa.Array:
         return pa.array([word_class(w.as_py()) for w in rare], pa.int32())
 
-    lowest = top.slice(top.num_rows - 1).to_pylist() if top.num_rows else []
-    rest = counts.where((F.col("n") < lowest[0]["n"]) | ((F.col("n") == lowest[0]["n"]) & (
-        F.col("word") > F.lit(lowest[0]["word"])))) if lowest else counts
+    rest = counts.where(~frequent)
     by_class = {r["class"]: (r["n"], r["v"]) for r in rest.select("n", classes("word").alias("class")).groupBy(
         "class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     class_sizes = np.array([sum(by_class.get(c, (0, 0))) + 1 for c in range(CLASSES)], np.float64)
