@@ -123,13 +123,38 @@ php|this product includes php software|php
 beer|you think this stuff is worth it you can buy me a beer|beerware
 evil|the software shall be used for good not evil|json
 unauthorized|unauthorized copying of this file via any medium is strictly prohibited|proprietary
+redistribute|this program is free software you can redistribute it and or modify it under the terms of the gnu general public license|gpl
+redistribute|this library is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license|lgpl
+redistribute|this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license|agpl
+warranty|this library is distributed in the hope that it will be useful but without any warranty|lgpl
+verbatim|everyone is permitted to copy and distribute verbatim or modified copies of this license document|wtfpl
+invariant|with no invariant sections no front cover texts and no back cover texts|gfdl
+contributor|each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license|apache
+contributor|each contributor hereby grants you a world wide royalty free non exclusive license|mpl
+contents|the contents of this file are subject to the mozilla public license|mpl
+contents|the contents of this file are subject to the terms of the common development and distribution license|cddl
+misrepresented|the origin of this software must not be misrepresented|zlib
+substantial|the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software|mit
+disclaims|the author disclaims all warranties with regard to this software|isc
+retain|redistributions of source code must retain the above copyright notice|bsd
+reproduce|redistributions in binary form must reproduce the above copyright notice|bsd
+reserved|no modified version of the font software may use the reserved font name|ofl
+dedicated|has dedicated the work to the public domain|cc0
+dedicate|we dedicate any and all copyright interest in the software to the public domain|unlicense
+production|make non production use of the licensed work|busl
+service|you may not provide the software to third parties as a hosted or managed service|elastic
+service|if you make the functionality of the program or a modified version available to third parties as a service|sspl
+database|this database is made available under the open database license|odbl
+sector|contains public sector information licensed under the open government licence|ogl
+confidential|this (?:file|document|software) contains confidential and proprietary information|proprietary
+rights|all rights reserved no part of this (?:[^ ]+ ){1,4}may be reproduced|proprietary
 """.strip().splitlines()
 
 
 def required(pattern: str) -> str:
-    """Letters that every match of `pattern` contains, to try it on fewer texts; may be empty."""
+    """Letters that every match of `pattern` among numbered words contains, to try it on fewer texts; may be empty."""
     fixed = re.sub(r"\(\?:[^()]*\)\?", "", pattern)
-    return next((letters for part, letters in (("licen[sc]e", "licen"), (" under ", " under ")) if part in fixed), "")
+    return next((letters for part, letters in (("licen[sc]e", "licen"), (" under ", " under@")) if part in fixed), "")
 
 
 def rules() -> list[tuple[str, str, str, str, int, float]]:
@@ -144,6 +169,7 @@ def rules() -> list[tuple[str, str, str, str, int, float]]:
                 pattern = phrase.replace("{name}", name) + version
                 out.append((keyword, required(pattern), pattern, label, order * len(families) + place, sure))
     for place, line in enumerate(SIGNATURES, len(PHRASINGS) * len(families)):
-        keyword, pattern, label = line.split("|")
+        keyword, rest = line.split("|", 1)
+        pattern, label = rest.rsplit("|", 1)
         out.append((keyword, required(pattern), pattern, label, place, 0.9))
     return out
