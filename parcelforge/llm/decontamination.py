@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from parcelforge.llm.frames import read_table, text_bytes
 
 ERROR_SHARE = 0.05
+# Shorter items, such as "Yes.", are ordinary language and no sign of a leak.
+LEAST_CHARACTERS = 20
 # Items are collected and broadcast in blocks of about this many bytes; each block is one pass.
 BLOCK_BYTES = 20_000_000
 
@@ -66,7 +68,8 @@ class Items:
     """An automaton over the pieces of all items."""
 
     def __init__(self, rows: list[tuple[int, bytes]], error_share: float):
-        self.items = [(i, t, int(error_share * len(t))) for i, t in ((i, level(t)) for i, t in rows) if t.strip()]
+        self.items = [(i, t, int(error_share * len(t))) for i, t in ((i, level(t)) for i, t in rows)
+                      if len(t.strip()) >= LEAST_CHARACTERS]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * j // (edits + 1) for j in range(edits + 2)]
@@ -106,7 +109,7 @@ def leaked_items(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                  error_share: float = ERROR_SHARE) -> DataFrame:
     """(`id_col`, `item_col`, `edits`) for each row of `df` and each item found in its text.
 
-    Null or wordless texts and items match nothing.  Repeated rows give repeated results.
+    Null or wordless texts match nothing, nor do items under LEAST_CHARACTERS once levelled.  Repeated rows give repeated results.
     """
     items = benchmark.select(F.col(f"`{item_col}`").cast("bigint").alias("item"),
                              text_bytes(item_text_col).alias("item_text")).where("item_text IS NOT NULL").distinct()

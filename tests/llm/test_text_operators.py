@@ -117,6 +117,11 @@ def test_leaks_are_found_whatever_their_case_and_punctuation(item, copy):
     assert items.find(decontamination.level(f"Une «{copy or item.upper()}» ?".encode())) == [(1, 0)]
 
 
+def test_ordinary_short_answers_are_no_leaks():
+    items = decontamination.Items([(1, b"Yes."), (2, b"The answer is seventeen apples.")], decontamination.ERROR_SHARE)
+    assert items.find(decontamination.level(b"Yes, the answer is seventeen apples")) == [(2, 0)]
+
+
 def test_vowel_signs_tell_words_apart():
     assert decontamination.level("की".encode()) != decontamination.level("का".encode())
 
