@@ -5,13 +5,15 @@ misspelt or compounded insult is still seen.  The network reads overlapping wind
 both directions, pools its states by attention and gives one logit for each window.  A logistic
 layer turns a document's mean and highest window logits into its score.
 
-Everything is trained in numpy on a bounded sample of labelled documents.  Inside tasks, windows
-of many documents run through the network together, and the input side of a word is computed once
-for each worker and word.  Null texts and texts without a word score 0.
+Everything is trained in numpy, by one task, on a bounded sample of labelled documents; the driver
+only passes the weights on.  Inside tasks, windows of many documents run through the network
+together, and the input side of a word is computed once for each worker and word.  Null texts and
+texts without a word score 0.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -101,11 +103,15 @@ class ToxicityNetwork:
         self.out = small(2 * HIDDEN)
         self.bias = np.zeros(1, np.float32)
         self.final = np.array([0.0, 1.0, 0.0])  # bias, weight of the mean and of the highest logit
-        self._cache = Numbering()
-        self._inputs = np.zeros((0, 6 * HIDDEN), np.float32)
+        self.forget_inputs()
 
     # -- input side ---------------------------------------------------------------------------
 
+    def forget_inputs(self) -> None:
+        """Empty the input cache, which only serves the process that filled it."""
+        self._cache = Numbering()
+        self._inputs = np.zeros((0, 6 * HIDDEN), np.float32)
+
     def embed(self, words: list[bytes]) -> np.ndarray:
         buckets, owners = gram_buckets(words)
         sums = _sums(owners, self.grams[buckets], len(words))
@@ -326,17 +332,32 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, lab
     rows = (docs.where(F.length(F.col(f"`{text_col}`")) <= longest)
             .select(F.col(f"`{id_col}`").alias("id"), text_bytes(text_col).alias("text"))
             .join(F.broadcast(chosen.limit(2 * sample_docs)), "id")
-            .orderBy(F.xxhash64("id"), "id", "text").limit(2 * sample_docs).toArrow())
-    toxic = np.array(rows.column("toxic").to_pylist(), np.float64)
+            .orderBy(F.xxhash64("id"), "id", "text").limit(2 * sample_docs).select("text", "toxic"))
+
+    def trained(batches):
+        parts = [(b.column("text").to_pylist(), b.column("toxic").to_pylist()) for b in batches]
+        network = fitted([t for texts, _ in parts for t in texts], np.array([y for _, ys in parts for y in ys], np.float64),
+                         share)
+        if network:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)], pa.binary())], names=["network"])
+
+    # The sample is one partition, as a limit leaves it, in the order given.
+    found = rows.mapInArrow(trained, "network binary").collect()
+    return pickle.loads(found[0]["network"]) if found else None
+
+
+def fitted(texts: list[bytes], toxic: np.ndarray, share: dict[int, float]) -> ToxicityNetwork | None:
+    """A network fitted on `texts`, or None without texts of both kinds; `share` is the part of
+    all texts of each kind that was drawn."""
     if len(set(toxic)) < 2:
         return None
-    texts = rows.column("text").to_pylist()
     seen: Counter = Counter()
     for t in texts:
         seen.update(set(t.lower().split()))
     frequent = sorted(seen.items(), key=lambda x: (-x[1], x[0]))[:20_000]
     network = ToxicityNetwork({w: k + 1 for k, (w, n) in enumerate(frequent) if n > 2})
     network.train(texts, toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
+    network.forget_inputs()
     return network
 
 

@@ -209,6 +209,14 @@ def test_networks_learn_and_take_odd_texts(spark):
     assert all(r["score"] == 0 for r in rows if r["doc_id"] < 3)
 
 
+def test_toxicity_network_is_not_trained_in_the_driver(spark, monkeypatch):
+    # "insult" is a made-up marker of toxic texts.
+    docs = spark.createDataFrame([(i, "an insult" if i % 2 else "a greeting") for i in range(40)], "doc_id bigint, text string")
+    monkeypatch.setattr(toxicity.ToxicityNetwork, "train", lambda *a, **k: pytest.fail("trained in the driver"))
+    scored = toxicity.add_toxicity(docs, docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))
+    assert scored.where("predicted = doc_id % 2").count() == 40
+
+
 def test_threads_follow_quotes(spark):
     # A made-up mail exchange.
     mails = [(1, 1, "Shall we meet?\nOn Monday?"), (2, 2, "> Shall  we MEET?\n> On Monday?\nYes."),
